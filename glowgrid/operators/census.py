@@ -48,9 +48,10 @@ def daily_census(readings: DataFrame) -> DataFrame:
         _count(F.col("in_e")).alias("abnormal_count"),
         _count(F.col("in_n") != F.col("in_e")).alias("device_total"),
         _count(F.col("in_n") | F.col("in_e")).alias("device_distinct"))
-    types = (readings.groupBy(*ROAD_DAY, "type_id").agg(F.count(F.lit(1)).alias("n"))
+    types = (readings.groupBy(*ROAD_DAY, "type_id").agg(F.count(F.lit(1)).alias("n"), F.max("t").alias("last_t"))
              .groupBy(*ROAD_DAY).agg(F.count(F.lit(1)).cast("bigint").alias("type_count"),
-                                     F.sum("n").cast("bigint").alias("readings")))
+                                     F.sum("n").cast("bigint").alias("readings"),
+                                     F.max("last_t").alias("last_time")))
     return devices.join(types, ROAD_DAY)
 
 

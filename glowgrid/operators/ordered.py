@@ -31,6 +31,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from glowgrid.session import ship_package
+
 KINDS = ("sum", "count", "min", "max", "any", "first", "prev", "last_nonnull")
 _SENTINEL = -(2 ** 62)
 
@@ -169,15 +171,17 @@ def global_position(df: DataFrame, order: list[str], bucket: Column, name: str =
 
 
 def sequential_fold(df: DataFrame, keys: list[str], order: list[str],
-                    fold: Callable[[pd.DataFrame, dict | None], tuple[pd.DataFrame, dict]],
-                    schema: T.StructType | str) -> DataFrame:
+                    fold: Callable[[pd.DataFrame, object], tuple[pd.DataFrame, object]],
+                    schema: T.StructType | str,
+                    finish: Callable[[tuple, object], pd.DataFrame | None] | None = None) -> DataFrame:
     """Fold each key's rows in ``order`` with a stateful Python step.
 
     ``fold(chunk, state)`` receives consecutive rows of one key (a pandas
     frame, in order) and the state left by the previous chunk of that key
     (``None`` at the key's first chunk); it returns output rows and the new
-    state.  Rows are hash-partitioned by key and sorted inside partitions, and
-    the fold streams Arrow batches, so no key is ever held in memory whole.
+    state.  ``finish(key, state)`` may add rows when a key's rows end.  Rows
+    are hash-partitioned by key and sorted inside partitions, and the fold
+    streams Arrow batches, so no key is ever held in memory whole.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current_key, state = None, None
@@ -191,6 +195,10 @@ def sequential_fold(df: DataFrame, keys: list[str], order: list[str],
                     continue
                 key = key_rows[start]
                 if key != current_key:
+                    if finish is not None and current_key is not None:
+                        tail = finish(current_key, state)
+                        if tail is not None and len(tail):
+                            outputs.append(tail)
                     current_key, state = key, None
                 out, state = fold(batch.iloc[start:i].reset_index(drop=True), state)
                 if out is not None and len(out):
@@ -198,6 +206,11 @@ def sequential_fold(df: DataFrame, keys: list[str], order: list[str],
                 start = i
             if outputs:
                 yield pd.concat(outputs, ignore_index=True)
+        if finish is not None and current_key is not None:
+            tail = finish(current_key, state)
+            if tail is not None and len(tail):
+                yield tail
 
+    ship_package(df.sparkSession)
     spread = df.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*keys, *order)
     return spread.mapInPandas(run, schema)
