@@ -12,6 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _TWO32 = 4294967296
 
@@ -39,7 +40,7 @@ def scaled_hash(h: Column, factor: int = 12, offset: int = -10000) -> Column:
     return to_int32(h.cast("bigint") * factor + offset)
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(T.LongType())
 def double_bits(x: pd.Series) -> pd.Series:
     """IEEE 754 bit pattern of doubles (as signed longs)."""
     return pd.Series(np.asarray(x, dtype="float64").view("int64"))
