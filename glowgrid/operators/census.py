@@ -65,12 +65,17 @@ def device_set_sizes(readings: DataFrame) -> DataFrame:
         _count(F.col("in_e") & ~F.col("in_n")).alias("faulty_only"))
 
 
-def census_per_message(readings: DataFrame, bucket_seconds: int = 300) -> DataFrame:
+def census_per_message(readings: DataFrame, bucket_seconds: int = 300,
+                       state: dict[str, DataFrame] | None = None) -> DataFrame:
     """The census after every reading, in (t, msg_offset) order per road and day.
 
     Input columns: msg_offset, t, dt, road_id, device_id, type_id,
     error_code.  Adds normal_count, abnormal_count, device_total,
     device_distinct, type_count, new_device and new_type.
+
+    ``state`` continues a census from earlier readings (the micro-batch
+    form): ``devices`` (road_id, dt, device_id, in_n, last_code), ``types``
+    (road_id, dt, type_id) and ``counts`` (road_id, dt and the five counts).
     """
     bucket = time_bucket(F.col("t"), bucket_seconds)
     healthy = F.col("error_code") != 1
@@ -78,6 +83,13 @@ def census_per_message(readings: DataFrame, bucket_seconds: int = 300) -> DataFr
         Running("_was_n", "any", healthy, inclusive=False),
         Running("_prev_code", "prev", F.col("error_code")),
     ])
+    if state is not None:
+        prior = state["devices"].select(*ROAD_DAY, "device_id", F.col("in_n").alias("_s_n"),
+                                        F.col("last_code").alias("_s_code"))
+        dev = (dev.join(prior, [*ROAD_DAY, "device_id"], "left")
+               .withColumns({"_was_n": F.col("_was_n") | F.coalesce(F.col("_s_n"), F.lit(False)),
+                             "_prev_code": F.coalesce(F.col("_prev_code"), F.col("_s_code"))})
+               .drop("_s_n", "_s_code"))
     old_n = F.col("_was_n")
     old_e = F.coalesce(F.col("_prev_code") == 1, F.lit(False))
     new_n = old_n | healthy
@@ -94,6 +106,11 @@ def census_per_message(readings: DataFrame, bucket_seconds: int = 300) -> DataFr
     }).drop("_was_n", "_prev_code")
     typ = ordered_scan(dev, [*ROAD_DAY, "type_id"], ORDER, bucket, [
         Running("_type_seen", "any", F.lit(True), inclusive=False)])
+    if state is not None:
+        known = state["types"].select(*ROAD_DAY, "type_id", F.lit(True).alias("_s_type"))
+        typ = (typ.join(known, [*ROAD_DAY, "type_id"], "left")
+               .withColumn("_type_seen", F.col("_type_seen") | F.coalesce(F.col("_s_type"), F.lit(False)))
+               .drop("_s_type"))
     typ = typ.withColumn("new_type", (~F.col("_type_seen")).cast("int")).drop("_type_seen")
     road = ordered_scan(typ, ROAD_DAY, ORDER, bucket, [
         Running("normal_count", "sum", F.col("_dn")),
@@ -103,11 +120,39 @@ def census_per_message(readings: DataFrame, bucket_seconds: int = 300) -> DataFr
         Running("type_count", "sum", F.col("new_type")),
     ])
     counts = ["normal_count", "abnormal_count", "device_total", "device_distinct", "type_count"]
+    if state is not None:
+        base = state["counts"].select(*ROAD_DAY, *[F.col(c).alias(f"_s_{c}") for c in counts])
+        road = (road.join(base, ROAD_DAY, "left")
+                .withColumns({c: F.col(c) + F.coalesce(F.col(f"_s_{c}"), F.lit(0)) for c in counts})
+                .drop(*[f"_s_{c}" for c in counts]))
     return (road.withColumns({c: F.col(c).cast("bigint") for c in counts})
             .withColumn("new_device", F.col("_dn"))
             .drop("_dn", "_de", "_dt", "_dd"))
 
 
+def census_state(readings: DataFrame, snapshots: DataFrame, state: dict[str, DataFrame] | None) -> dict[str, DataFrame]:
+    """The census state after ``readings`` (whose per-message ``snapshots`` were computed from ``state``)."""
+    last = readings.groupBy(*ROAD_DAY, "device_id").agg(
+        F.bool_or(F.col("error_code") != 1).alias("in_n"),
+        F.max_by("error_code", F.struct(*ORDER)).alias("last_code"))
+    types = readings.select(*ROAD_DAY, "type_id").distinct()
+    counts = latest_per_key(snapshots.select(*ROAD_DAY, *ORDER, "normal_count", "abnormal_count", "device_total",
+                                             "device_distinct", "type_count"), ROAD_DAY, ORDER).drop(*ORDER)
+    if state is None:
+        return {"devices": last, "types": types, "counts": counts}
+    devices = (state["devices"].select(*ROAD_DAY, "device_id", "in_n")
+               .unionByName(last.select(*ROAD_DAY, "device_id", "in_n"))
+               .groupBy(*ROAD_DAY, "device_id").agg(F.bool_or("in_n").alias("in_n")))
+    newest_code = (last.select(*ROAD_DAY, "device_id", F.col("last_code").alias("_new"))
+                   .join(state["devices"].select(*ROAD_DAY, "device_id", F.col("last_code").alias("_old")),
+                         [*ROAD_DAY, "device_id"], "full")
+                   .select(*ROAD_DAY, "device_id", F.coalesce("_new", "_old").alias("last_code")))
+    devices = devices.join(newest_code, [*ROAD_DAY, "device_id"])
+    all_types = state["types"].unionByName(types).distinct()
+    merged_counts = state["counts"].join(counts.select(*ROAD_DAY), ROAD_DAY, "left_anti").unionByName(counts)
+    return {"devices": devices, "types": all_types, "counts": merged_counts}
+
+
 def latest_per_key(df: DataFrame, keys: list[str], version: list[str]) -> DataFrame:
     """The newest row per key by ``version`` (a replacing-merge view of a table)."""
     cols = [c for c in df.columns if c not in keys]
