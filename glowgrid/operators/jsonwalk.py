@@ -132,7 +132,8 @@ def _path_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for path, k in paths(doc):
                 out_path.append(path)
                 out_kind.append(k)
-        yield pd.DataFrame({"path": out_path, "kind": out_kind})
+        if out_path:
+            yield pd.DataFrame({"path": out_path, "kind": out_kind})
 
 
 def path_occurrences(payloads: DataFrame) -> DataFrame:
@@ -155,7 +156,8 @@ def _flat_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 offs.append(off)
                 keys.append(k)
                 vals.append(val)
-        yield pd.DataFrame({"msg_offset": pd.Series(offs, dtype="int64"), "key": keys, "value": vals})
+        if offs:
+            yield pd.DataFrame({"msg_offset": pd.Series(offs, dtype="int64"), "key": keys, "value": vals})
 
 
 def flatten_prefixed(payloads: DataFrame) -> DataFrame:
