@@ -18,23 +18,39 @@ OPEN_END = "9999-12-31 23:59:59"
 DEFAULT_AS_OF = "2026-03-15 00:00:00"
 
 
+_PROVEN: dict[tuple, bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``broadcast(df)`` when ``df`` provably has at most ``max_rows`` rows, else ``df``."""
+    """``broadcast(df)`` when ``df`` provably has at most ``max_rows`` rows, else ``df``.
+
+    The proof is a count that stops after ``max_rows + 1`` rows.  Its result
+    is remembered for the same plan over the same input files, so building a
+    report repeatedly does not repeat the count.
+    """
     if df.isStreaming:
         return df
     if max_rows is None:
         max_rows = int(df.sparkSession.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
-    small = df.limit(max_rows + 1).count() <= max_rows
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    small = _PROVEN.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _PROVEN[key] = small
     return F.broadcast(df) if small else df
 
 
 def province_region(province: DataFrame, region: DataFrame) -> DataFrame:
-    """Provinces with their region; the region id is stored as text and read as an integer."""
+    """Provinces with their region; the region id is stored as text and read as an integer.
+
+    Provinces and regions are fixed-size tables (a few dozen rows that do
+    not grow with the fleet), so they are broadcast without a check.
+    """
     p = province.select(F.col("id").alias("province_id"), F.col("name").alias("province_name"),
                         "area_code", "iso_code",
                         F.col("region_id").try_cast("bigint").alias("region_id"))
     r = region.select(F.col("id").alias("region_id"), "region_name")
-    return p.join(bounded_broadcast(r), "region_id")
+    return p.join(F.broadcast(r), "region_id")
 
 
 def road_geography(road: DataFrame, province: DataFrame, region: DataFrame) -> DataFrame:
@@ -45,7 +61,7 @@ def road_geography(road: DataFrame, province: DataFrame, region: DataFrame) -> D
     """
     r = road.select(F.col("id").alias("road_id"), F.col("name").alias("road_name"),
                     "city_name", "province_id")
-    return (r.join(bounded_broadcast(province_region(province, region)), "province_id")
+    return (r.join(F.broadcast(province_region(province, region)), "province_id")
             .select("road_id", "road_name", "city_name", "province_id", "province_name",
                     "area_code", "iso_code", "region_id", "region_name"))
 

@@ -57,6 +57,17 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
+def parse_once(df: DataFrame, parsed: Column, name: str) -> DataFrame:
+    """Add ``parsed`` as column ``name``, evaluated exactly once per row.
+
+    Filters on fields of a parsed column are normally pushed below the
+    projection that parses, which copies the parse into every predicate.
+    Producing the column from a one-element generator keeps a single parse:
+    predicates cannot move below a generator's output.
+    """
+    return df.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))
+
+
 def device_records(messages: DataFrame, topic: str = DEVICE_TOPIC) -> DataFrame:
     """Rows of one topic (null payloads included), not yet deduplicated."""
     return messages.where(F.col("topic") == topic)
@@ -71,7 +82,7 @@ def parse_payload(records: DataFrame, payload: str = "v") -> DataFrame:
     ``test_json``, ``is_reading`` and ``dt`` (UTC date of the record time).
     """
     j = F.from_json(F.col(payload), PAYLOAD_SCHEMA, JSON_OPTIONS)
-    df = records.withColumn("_j", j)
+    df = parse_once(records, j, "_j")
     is_object = F.col("_j").isNotNull() & F.col("_j._corrupt_record").isNull()
     cols = {"is_object": F.coalesce(is_object, F.lit(False))}
     for name in TOP_FIELDS:
