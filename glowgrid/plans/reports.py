@@ -213,11 +213,7 @@ def sensor_daily_avg(spark: SparkSession, base_dir: str, road=None, city=None, p
     """Daily mean sensor values per road of the chosen region (no region: no rows)."""
     pred = _region_predicate(spark, base_dir, road, city, province)
     geo = P.geography(spark, base_dir).select("road_id", "road_name", "city_name", "province_name")
-    if pred is None:
-        geo = geo.where(F.lit(False))
-    else:
-        geo = geo.where(pred)
-    df = D.with_geography(_normal_measures(spark, base_dir), geo)
+    df = D.with_geography(_normal_measures(spark, base_dir), geo).where(F.lit(False) if pred is None else pred)
     keys = ["province_name", "city_name", "road_name", "dt"]
     return df.groupBy(*keys).agg(*[F.avg(m).alias(m) for m in MEASURE_COLUMNS]).orderBy("dt", *keys[:3])
 
@@ -231,8 +227,9 @@ def province_type_count(spark: SparkSession, base_dir: str, province=P.DEFAULT)
     if province is P.DEFAULT:
         province = P.province_name_of(spark, base_dir)
     normal = _normal(spark, base_dir, ["msg_offset", "road_id", "type_id"])
-    geo = P.geography(spark, base_dir).where(F.col("province_name") == province).select("road_id", "province_name")
-    counts = (D.with_geography(normal, geo).groupBy("province_name", "type_id")
+    geo = P.geography(spark, base_dir).select("road_id", "province_name")
+    counts = (D.with_geography(normal, geo).where(F.col("province_name") == province)
+              .groupBy("province_name", "type_id")
               .agg(F.count(F.lit(1)).cast("bigint").alias("readings")))
     types = P.dims(spark, base_dir)["base_device_type"].select(
         F.col("id").cast("int").alias("type_id"), F.col("name").alias("type_name"))
