@@ -51,6 +51,7 @@ def test_add_roads_rejects_present_empty_and_unknown(spark):
 
 
 def test_append_assignments_defaults(spark):
+    # Invented managers and submissions made up for the test (names, phones and e-mails are not real).
     mgr = spark.createDataFrame(
         [(7, "Ann", "F", 30, "1", "a@x", "c1", "Main", dt.datetime(2025, 1, 1), dt.datetime(9999, 12, 31, 23, 59, 59))],
         "id long, name string, sex string, age int, phone string, email string, card_id string, road_name string, "
