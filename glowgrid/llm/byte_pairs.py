@@ -1,11 +1,10 @@
 """Byte-pair encoding and decoding with numpy.
 
-Texts fall apart into units, a run of white space with the word after it.
-Each new unit of a task is split into words by the vocabulary's pattern, and
-the symbols of all these words lie in one flat array.  A round finds the
+Texts are split into words as the vocabulary's pattern does, and the symbols of
+all words that are new to a worker lie in one flat array.  A round finds the
 lowest-ranked pair of every word by binary search over the sorted pair keys and
 merges it wherever it stands; words without a known pair leave the array.  Ids
-of units seen before come from a bounded cache.
+of words seen before come from a bounded cache.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glowgrid.llm.tables import unused, with_columns
+from glowgrid.llm.text import KINDS, IdCache, Words, odd_texts, pieces
 from glowgrid.sources.tables import table
 
 #: White space as Unicode defines it.
@@ -66,6 +66,7 @@ class BytePairs:
         self.keys, self.ranks = keys[order], order
         self.made = np.array([vocab[a + b] for a, b in pairs])
         self.cache: dict[str, bytes] = {}
+        self.words = IdCache(CACHED_UNITS)
         self.split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
 
     def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -119,9 +120,36 @@ class BytePairs:
                               for u in ([part] if part in self.special else UNITS.findall(part))])
             else:
                 units.append(UNITS.findall(text))
-        self.learn(set().union(*units))
+        self.learn(set().union(*units) if units else set())
         return [b"".join(map(self.cache.__getitem__, own)) for own in units]
 
+    def encode_plain(self, data: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+        """Like :meth:`encode`, with the texts' bytes in one array.
+
+        Plain texts are split without their pattern: a blank before a word
+        belongs to it, other white space before a word stands alone, and what
+        white space is left goes together.
+        """
+        kinds = KINDS[data]
+        last = np.zeros(len(data), bool)
+        last[offsets[1:][np.diff(offsets) > 0] - 1] = True
+        before = np.zeros(len(data), bool)
+        before[:-1] = (kinds[:-1] == 0) & (kinds[1:] != 0)
+        before &= ~last
+        leads = before & (data == 32)
+        change = np.ones(len(data) + 1, bool)
+        change[1:-1] = (kinds[1:] != kinds[:-1]) | before[1:]
+        change[1:-1] &= ~leads[:-1]
+        change[offsets] = True
+        odd = odd_texts(data, offsets)
+        inside = ~np.repeat(odd, np.diff(offsets))
+        words = Words.of_runs(data, offsets, np.flatnonzero(change[:-1] & inside), np.flatnonzero(change[1:] & inside) + 1, inside)
+        found = [x.astype("<u4").tobytes() for x in self.words.ids(words, self.merge)]
+        rest = np.flatnonzero(odd).tolist()
+        for k, ids in zip(rest, self.encode([data[offsets[k]:offsets[k + 1]].tobytes().decode() for k in rest])):
+            found[k] = ids
+        return found
+
     def decode(self, ids: bytes) -> str:
         """The text of little-endian 32-bit ids; bytes that aren't UTF-8 become replacement characters."""
         at = np.frombuffer(ids, "<u4").astype(np.int64)
@@ -142,19 +170,6 @@ def _vocabulary(content: str) -> BytePairs:
     return _loaded[key]
 
 
-def _slices(texts: list[str], most: int = 1 << 20):
-    """Lists of texts of about ``most`` characters together."""
-    own, held = [], 0
-    for text in texts:
-        own.append(text)
-        held += len(text)
-        if held > most:
-            yield own
-            own, held = [], 0
-    if own:
-        yield own
-
-
 def vocabulary_text(path: str | None, name: str) -> str:
     """The content of a vocabulary file: ``path``, or ``name`` in the folder that TOKENIZER_DIR names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
@@ -167,8 +182,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", name: str = "to
 
     def make(batch: pa.RecordBatch) -> list:
         pairs = _vocabulary(sent.value)
-        texts = [t or "" for t in batch.column(text).to_pylist()]
-        return [pa.array([ids for own in _slices(texts) for ids in pairs.encode(own)], pa.binary())]
+        return [pa.array([ids for own in pieces(batch.column(text)) for ids in pairs.encode_plain(*own)], pa.binary())]
 
     return with_columns(docs, f"`{unused(docs, name)}` binary", make)
 

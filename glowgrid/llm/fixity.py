@@ -2,7 +2,7 @@
 
 :func:`write_archive` writes pages as WARC files.  For an audit every record of
 a replica is hashed; records that begin in the same stretch of a file make a
-leaf, sixteen neighbouring nodes make the node above, and so on up to one root
+leaf, 64 neighbouring nodes make the node above, and so on up to one root
 for each file.  Two replicas are compared from the roots down: only the children
 of nodes that differ are looked at, so sound files cost one comparison, and a
 damaged record is found in as many steps as the tree is high.
@@ -20,8 +20,8 @@ from glowgrid.llm.tables import prepare, stored
 from glowgrid.session import checkpoint_dir
 
 RANGE_BYTES = 1 << 16
-CHILDREN_BITS = 4
-LEVELS = 5  # 16 ** 5 ranges of 64 KiB are 64 GiB, more than a file of an archive has
+CHILDREN_BITS = 6
+LEVELS = 3  # 64 ** 3 stretches of 64 KiB are 16 GiB, more than a file of an archive has
 FILE_PAGES = 2000
 FIELDS = "file string, number int, start long, length long, record string, digest string"
 
@@ -84,8 +84,8 @@ def tree(found: DataFrame) -> list[DataFrame]:
                      .groupBy("file", "node").agg(together), "leaves")]
     for _ in range(LEVELS):
         part = F.struct(F.col("node").alias("at"), F.col("hash").alias("hash"))
-        levels.append(levels[-1].select("file", F.shiftright("node", CHILDREN_BITS).alias("node"), part.alias("part"))
-                      .groupBy("file", "node").agg(together))
+        levels.append(stored(levels[-1].select("file", F.shiftright("node", CHILDREN_BITS).alias("node"), part.alias("part"))
+                             .groupBy("file", "node").agg(together), "nodes"))
     return levels
 
 
@@ -104,8 +104,7 @@ def audit(kept: DataFrame, copy: DataFrame) -> DataFrame:
             ours, theirs = (x.withColumn("above", above).join(open_nodes.withColumnRenamed("node", "above"), ["file", "above"], "left_semi")
                             for x in (ours, theirs))
         a, b = ours.select("file", "node", F.col("hash").alias("ours")), theirs.select("file", "node", F.col("hash").alias("theirs"))
-        open_nodes = a.join(b, ["file", "node"], "full").where(~F.col("ours").eqNullSafe(F.col("theirs"))).select("file", "node")
-    open_nodes = stored(open_nodes, "differing")
+        open_nodes = stored(a.join(b, ["file", "node"], "full").where(~F.col("ours").eqNullSafe(F.col("theirs"))).select("file", "node"), "differing")
 
     def near(replica: DataFrame, side: int) -> DataFrame:
         stretch = F.floor(F.col("start") / RANGE_BYTES)

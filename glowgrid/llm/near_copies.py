@@ -15,8 +15,11 @@ space of Jaccard distance:
    each other.  Each point further out becomes a pivot in its turn and is
    compared only with points whose distance to the first pivot differs by at
    most 0.2: by the triangle inequality no other can be linked.
-3. *Large regions* are dealt into tiles of bounded size, and every pair of
-   tiles is joined by a task of its own, with the pivot beside it.
+3. *Sketches.*  Before any shingles are fetched, points that can have no
+   partner leave their region: the shingles of each point are counted in 256
+   bins, and the bins of linked points differ by no more than their sets do.
+4. *Large regions* are dealt into tiles of bounded size, and every pair of
+   tiles is joined by a task of its own.
 
 The links make components; no pair of copies is ever written out.
 """
@@ -28,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glowgrid.llm.components import connected
@@ -39,11 +42,13 @@ from glowgrid.sources.tables import table
 SHINGLE_WORDS = 5
 PERCENT = 80
 #: A shingle that starts more texts than this is put at the end of the order ...
-FREQUENT = 64
+FREQUENT = 2
 #: ... as long as it is among so many most frequent ones.  Results don't depend on either.
-MOST_FREQUENT = 1 << 18
-#: Shingles in a tile of a large region.
+MOST_FREQUENT = 1 << 20
+#: Points and shingles in a tile of a large region.
+TILE_POINTS = 2048
 TILE_SHINGLES = 2 << 20
+BINS = 256
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -62,37 +67,52 @@ def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _first_shingles(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """``key``, the ``point`` of each text (a digest of its shingles), their number, and the first in the common order."""
+    """``key``, the ``point`` of each text (a digest of its shingles), their number, their ``sketch``, and the first in the common order."""
     sent = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def make(batch: pa.RecordBatch) -> list:
         often, counts = sent.value
-        points, sizes, firsts = [], [], []
+        points, sizes, sketches, firsts = [], [], [], []
         for own in shingle_sets(batch.column("text")):
             size = len(own)
+            bins = np.bincount((own & np.uint64(BINS - 1)).astype(np.int64), minlength=BINS)
+            sketches.append(np.minimum(bins, 255).astype(np.uint8).tobytes())
+            points.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest() if size else None)
             take = size - (size * PERCENT + 99) // 100 + 1 if size else 0
             if len(often) and size:
                 at = np.minimum(np.searchsorted(often, own), len(often) - 1)
                 rank = np.where(often[at] == own, counts[at], 0)
                 if rank[:take].any():
                     own = own[np.lexsort((own, rank))]
-                points.append(hashlib.blake2b(distinct(own).tobytes(), digest_size=16).digest())
-            else:
-                points.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest() if size else None)
             sizes.append(size)
             firsts.append(own[:take].view(np.int64))
         ends = np.cumsum([0] + [len(x) for x in firsts])
-        return [pa.array(points, pa.binary()), pa.array(sizes, pa.int64()),
+        return [pa.array(points, pa.binary()), pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary()),
                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(firsts) if firsts else [], pa.int64()))]
 
-    return with_columns(docs, "point binary, size long, firsts array<long>", make, drop=("text",))
+    return with_columns(docs, "point binary, size long, sketch binary, firsts array<long>", make, drop=("text",))
 
 
 def _linked(inter: np.ndarray, size: int, sizes: np.ndarray) -> np.ndarray:
     return 100 * inter >= PERCENT * (size + sizes - inter)
 
 
-def links_in_region(points: np.ndarray, sets: list[np.ndarray], pivot: int) -> list[tuple[int, int]]:
+def may_have_partner(sizes: np.ndarray, sketches: np.ndarray) -> np.ndarray:
+    """Which points could be linked to another one, as far as sizes and sketches tell."""
+    found = np.zeros(len(sizes), bool)
+    sketches = sketches.astype(np.int16)
+    for k in range(len(sizes)):
+        if not found[k]:
+            differ = np.abs(sketches - sketches[k]).sum(1, dtype=np.int64)
+            # sets of a and b shingles that are linked differ by at most (a + b) * (100 - p) / (100 + p)
+            near = differ * (100 + PERCENT) <= (sizes + sizes[k]) * (100 - PERCENT)
+            near[k] = False
+            if near.any():
+                found[near] = found[k] = True
+    return found
+
+
+def links_in_region(points: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """Edges that connect all linked points of one region."""
     sizes = np.array([len(s) for s in sets])
     starts = np.cumsum(sizes) - sizes
@@ -108,7 +128,7 @@ def links_in_region(points: np.ndarray, sets: list[np.ndarray], pivot: int) -> l
         marked[own] = False
         return inter
 
-    first = int(np.flatnonzero(points == pivot)[0])
+    first = 0
     inter = overlap(first)
     far = 1 - inter / (sizes[first] + sizes - inter)
     near = _linked(inter, sizes[first], sizes)
@@ -123,23 +143,35 @@ def links_in_region(points: np.ndarray, sets: list[np.ndarray], pivot: int) -> l
     return [(int(a), int(b)) for a, b in zip(points, points[group]) if a != b]
 
 
+def _tiled(members: DataFrame, weight: Column, most: int) -> DataFrame:
+    """``members`` with ``low`` and ``high``: a region of more than ``most`` weight has a group for each pair of its tiles."""
+    tiles = members.groupBy("pivot").agg(F.ceil(F.sum(weight) / most).cast("int").alias("tiles"))
+    dealt = members.join(tiles, "pivot").withColumn("tile", F.pmod(F.xxhash64("point"), "tiles").cast("int"))
+    pairs = F.transform(F.sequence(F.lit(0), F.col("tiles") - 1), lambda t: F.struct(F.least(t, "tile").alias("low"), F.greatest(t, "tile").alias("high")))
+    return dealt.withColumn("pair", F.explode(pairs)).select(*members.columns, "pair.low", "pair.high")
+
+
+def _with_partners(members: DataFrame) -> DataFrame:
+    """The rows of ``members`` (pivot, point, size, sketch) that could be linked within their region."""
+
+    def prune(group: pa.Table) -> pa.Table:
+        sketches = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint8).reshape(-1, BINS)
+        keep = may_have_partner(group.column("size").to_numpy(), sketches)
+        return group.select(["pivot", "point", "size"]).filter(pa.array(keep))
+
+    tiled = _tiled(members, F.lit(1), TILE_POINTS)
+    return tiled.groupBy("pivot", "low", "high").applyInArrow(prune, "pivot long, point long, size long").distinct()
+
+
 def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Edges between points from ``members`` (pivot, point, size) and ``sets`` (point, shingles)."""
-    weight = members.groupBy("pivot").agg(F.ceil(F.sum("size") / TILE_SHINGLES).cast("int").alias("tiles"))
-    dealt = members.join(weight, "pivot").withColumn("tile", F.pmod(F.xxhash64("point"), "tiles").cast("int"))
-    every = F.sequence(F.lit(0), F.col("tiles") - 1)
-    pairs = F.transform(every, lambda t: F.struct(F.least(t, "tile").alias("low"), F.greatest(t, "tile").alias("high")))
-    # the pivot stands beside every pair of tiles
-    beside = F.flatten(F.transform(every, lambda t: F.transform(F.sequence(t, F.col("tiles") - 1), lambda u: F.struct(
-        t.alias("low"), u.alias("high")))))
-    dealt = dealt.select("pivot", "point", F.explode(F.when(F.col("point") == F.col("pivot"), beside).otherwise(pairs)).alias("pair"))
-    whole = dealt.join(sets, "point").select("pivot", "pair.low", "pair.high", "point", "shingles")
 
     def join(group: pa.Table) -> pa.Table:
         own = [np.frombuffer(x.as_buffer(), np.uint64) for x in group.column("shingles")]
-        found = links_in_region(group.column("point").to_numpy(), own, group.column("pivot")[0].as_py())
+        found = links_in_region(group.column("point").to_numpy(), own)
         return pa.table({"a": pa.array([x[0] for x in found], pa.int64()), "b": pa.array([x[1] for x in found], pa.int64())})
 
+    whole = _tiled(members, F.col("size"), TILE_SHINGLES).select("pivot", "low", "high", "point").join(sets, "point")
     return whole.groupBy("pivot", "low", "high").applyInArrow(join, "a long, b long")
 
 
@@ -153,15 +185,12 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     prepare(docs.sparkSession)
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     none = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    rows = stored(_first_shingles(docs, none), "shingles")
+    rows = stored(_first_shingles(docs, none).drop("sketch"), "shingles")
     often = (rows.select(F.explode("firsts").alias("shingle")).groupBy("shingle").count().where(F.col("count") > FREQUENT)
              .orderBy(F.desc("count"), "shingle").limit(MOST_FREQUENT).toPandas())
-    if len(often):
-        hashes = often["shingle"].to_numpy(np.int64).view(np.uint64)
-        order = np.argsort(hashes)
-        ordered = _first_shingles(docs, (hashes[order], often["count"].to_numpy(np.int64)[order]))
-    else:
-        ordered = rows
+    hashes = often["shingle"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    ordered = _first_shingles(docs, (hashes[order], often["count"].to_numpy(np.int64)[order]))
     points = stored(ordered.where("point is not null").dropDuplicates(["point"])
                     .withColumnRenamed("point", "digest").withColumn("point", F.monotonically_increasing_id()), "points")
 
@@ -169,18 +198,20 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     shared = firsts.groupBy("shingle").count().where("count > 1").select("shingle")
     meeting = stored(firsts.join(shared, "shingle"), "meeting")
     pivots = meeting.groupBy("shingle").agg(F.min("point").alias("pivot"))
-    members = stored(meeting.join(pivots, "shingle").select("pivot", "point", "size").distinct(), "regions")
+    members = meeting.join(pivots, "shingle").select("pivot", "point").distinct()
+    members = stored(_with_partners(members.join(points.select("point", "size", "sketch"), "point")), "regions")
 
     # the shingles themselves are made again, for the points in regions only
     wanted = points.join(members.select("point").distinct(), "point").select("point", "digest", F.col("key").alias("own"))
-    texts = docs.join(wanted.select("own").distinct(), F.col("key").eqNullSafe(F.col("own"))).select("text")
+    texts = docs.join(wanted, F.col("key").eqNullSafe(F.col("own"))).select("text", "point", "digest")
 
     def make(batch: pa.RecordBatch) -> list:
+        # another text under the same key gives nothing
         own = [x.tobytes() for x in shingle_sets(batch.column("text"))]
-        return [pa.array([hashlib.blake2b(x, digest_size=16).digest() for x in own], pa.binary()), pa.array(own, pa.binary())]
+        right = [hashlib.blake2b(x, digest_size=16).digest() == y for x, y in zip(own, batch.column("digest").to_pylist())]
+        return [pa.array([x if ok else None for x, ok in zip(own, right)], pa.binary())]
 
-    sets = with_columns(texts, "digest binary, shingles binary", make, drop=("text",)).dropDuplicates(["digest"])
-    sets = stored(sets.join(wanted, "digest").select("point", "shingles"), "sets")
+    sets = with_columns(texts, "shingles binary", make, drop=("text", "digest")).where("shingles is not null")
     roots = connected(_links(members, sets))
 
     named = points.select(F.col("digest").alias("point"), F.col("point").alias("node")).join(roots, "node", "left")

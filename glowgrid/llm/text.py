@@ -63,6 +63,14 @@ class Words:
         """The text number of every word."""
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts())
 
+    @classmethod
+    def of_runs(cls, data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray, inside: np.ndarray) -> Words:
+        """Words given by where they begin and end; ``inside`` marks their bytes."""
+        words = cls.__new__(cls)
+        words.data, words.inside, words.starts, words.ends = data, inside, starts, ends
+        words.bounds = np.searchsorted(starts, offsets)
+        return words
+
     def hashes(self, *leading: int) -> list[np.ndarray]:
         """64-bit hash of each word, then of its first n bytes for every n in ``leading``."""
         if not len(self.starts):
@@ -100,3 +108,61 @@ def joined(hashes: np.ndarray, width: int, step: int = 1) -> np.ndarray:
     for k, odd in enumerate(_odd(width + 1)[1:]):
         out += hashes[k * step:k * step + n] * (odd + np.uint64(2 * step))
     return mix(out)
+
+
+#: Blank, letter, digit or another sign, for the bytes of plain texts; 9 marks all that isn't plain.
+KINDS = np.full(256, 9, np.uint8)
+KINDS[[9, 10, 11, 12, 13, 32]] = 0
+KINDS[33:127] = 3
+KINDS[48:58] = 2
+KINDS[65:91] = KINDS[97:123] = KINDS[128:192] = KINDS[0xC3] = 1
+KINDS[[39, 60]] = 9  # quotes begin contractions, angle brackets may begin a special token
+
+
+def odd_texts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Which texts hold more than ASCII signs and the accented letters of Latin-1."""
+    second = data[1:]
+    sign = (data[:-1] == 0xC3) & ((second == 0x97) | (second == 0xB7))
+    at = np.concatenate([np.flatnonzero(KINDS[data] == 9), np.flatnonzero(sign)])
+    odd = np.zeros(len(offsets) - 1, bool)
+    odd[np.searchsorted(offsets, at, "right") - 1] = True
+    return odd
+
+
+class IdCache:
+    """Token ids of words met before, in arrays ordered by the words' hashes."""
+
+    def __init__(self, most: int):
+        self.most = most
+        self.clear()
+
+    def clear(self) -> None:
+        self.keys, self.starts, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.flat = np.zeros(0, np.uint32)
+
+    def ids(self, words: Words, learn) -> list[np.ndarray]:
+        """Ids of each text; ``learn`` gets a list of new words and returns their ids in one row and the number of each."""
+        if not len(words.starts):
+            return [self.flat[:0]] * (len(words.bounds) - 1)
+        if len(self.keys) > self.most:
+            self.clear()
+        keys = mix(words.hashes()[0])
+        order = np.argsort(keys)
+        fresh = np.concatenate([[True], np.diff(keys[order]) != 0])
+        own, first = keys[order][fresh], order[fresh]
+        place = np.searchsorted(self.keys, own)
+        new = np.ones(len(own), bool) if not len(self.keys) else self.keys[np.minimum(place, len(self.keys) - 1)] != own
+        if new.any():
+            raw = words.data.tobytes()
+            ids, sizes = learn([raw[a:b] for a, b in zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist())])
+            starts = np.cumsum(sizes) - sizes + len(self.flat)
+            self.flat = np.concatenate([self.flat, np.asarray(ids, np.uint32)])
+            self.keys, self.starts, self.sizes = (np.insert(a, place[new], b) for a, b in (
+                (self.keys, own[new]), (self.starts, starts), (self.sizes, sizes)))
+            place = np.searchsorted(self.keys, own)
+        found = np.empty(len(keys), np.int64)
+        found[order] = place[np.cumsum(fresh) - 1]
+        starts, sizes = self.starts[found], self.sizes[found]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        all_ids = self.flat[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], sizes)]
+        return np.split(all_ids, ends[words.bounds[1:-1]])

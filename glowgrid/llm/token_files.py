@@ -10,8 +10,6 @@ are stored.  A lookup costs one hash, one displacement and one comparison.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -20,7 +18,7 @@ from pyspark.sql import functions as F
 
 from glowgrid.llm.byte_pairs import BYTE_LETTERS, vocabulary_text
 from glowgrid.llm.tables import prepare, stored
-from glowgrid.llm.text import mix
+from glowgrid.llm.text import KINDS, LOWER, IdCache, Words, mix, odd_texts, pieces
 from glowgrid.sources.tables import table
 
 BLOCK_TOKENS = 2 << 20
@@ -79,17 +77,12 @@ def look_up(keys: np.ndarray, shifts: np.ndarray, prints: np.ndarray, firsts: np
     return np.where(known, firsts[place], -1)
 
 
-#: Words of these characters need no normalising but lower case, and fall apart into letters, single digits and the rest.
-PLAIN = re.compile("[!-&(-;=-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]*")
-PARTS = re.compile("[a-z\u00e0-\u00f6\u00f8-\u00ff\u00df]+|[0-9]|[^a-z0-9\u00e0-\u00f6\u00f8-\u00ff\u00df]+")
-
+class WordIds:
+    """Ids of texts by the tokenizer's model, which is asked once for each new word.
 
-class WordCache:
-    """Ids of texts by the tokenizer, which is asked once for each new word between blanks.
-
-    The vocabulary must drop white space, so that a text's ids are those of its
-    words one after the other.  Plain words go straight to the tokenizer's
-    model in the parts that its pattern makes of them.
+    The vocabulary must drop white space and split letters, single digits and
+    other signs from each other.  Texts of plain signs and Latin-1 letters are
+    split here; all others go through the whole tokenizer.
     """
 
     def __init__(self, content: str):
@@ -98,40 +91,47 @@ class WordCache:
         self.tokenizer = Tokenizer.from_str(content)
         self.model = self.tokenizer.model
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.letters = {code: "".join(BYTE_LETTERS[b] for b in chr(code).encode()) for code in range(192, 256)}
-        self.ids: dict[str, bytes] = {"": b""}
-        self.parts: dict[str, bytes] = {}
-
-    def part(self, text: str) -> bytes:
-        found = self.parts.get(text)
-        if found is None:
-            tokens = self.model.tokenize(text.translate(self.letters))
-            found = self.parts[text] = np.array([t.id for t in tokens], self.kind).tobytes()
+        self.cache = IdCache(CACHED_WORDS)
+
+    def learn(self, words: list[bytes]) -> tuple[list[int], np.ndarray]:
+        ids, sizes = [], []
+        for word in words:
+            text = word.decode("latin-1")
+            tokens = self.model.tokenize(text if word.isascii() else text.translate(BYTE_LETTERS))
+            ids += [t.id for t in tokens]
+            sizes.append(len(tokens))
+        return ids, np.array(sizes, np.int64)
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+        low = LOWER[data]
+        low[1:][(data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E)] += 32
+        kinds = KINDS[low]
+        inside = kinds != 0
+        change = np.ones(len(low) + 1, bool)
+        change[1:-1] = (kinds[1:] != kinds[:-1]) | (kinds[1:] == 2)
+        change[offsets] = True
+        words = Words.of_runs(low, offsets, np.flatnonzero(change[:-1] & inside), np.flatnonzero(change[1:] & inside) + 1, inside)
+        odd = odd_texts(data, offsets)
+        # words of odd texts aren't looked up
+        usable = ~np.repeat(odd, words.counts())
+        if odd.any():
+            inside = inside & ~np.repeat(odd, np.diff(offsets))
+            words = Words.of_runs(low, offsets, words.starts[usable], words.ends[usable], inside)
+        found = [x.astype(self.kind).tobytes() for x in self.cache.ids(words, self.learn)]
+        for k in np.flatnonzero(odd).tolist():
+            text = data[offsets[k]:offsets[k + 1]].tobytes().decode()
+            found[k] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
         return found
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.ids) + len(self.parts) > CACHED_WORDS:
-            self.ids, self.parts = {"": b""}, {}
-        words = [text.replace("\n", " ").split(" ") for text in texts]
-        odd = []
-        for word in set().union(*words) - self.ids.keys():
-            if PLAIN.fullmatch(word):
-                self.ids[word] = b"".join(map(self.part, PARTS.findall(word.lower())))
-            else:
-                odd.append(word)
-        for word, found in zip(odd, self.tokenizer.encode_batch_fast(odd, add_special_tokens=False)):
-            self.ids[word] = np.array(found.ids, self.kind).tobytes()
-        return [b"".join(map(self.ids.__getitem__, own)) for own in words]
-
 
-_loaded: dict[int, WordCache] = {}
+_loaded: dict[int, WordIds] = {}
 
 
-def _words(content: str) -> WordCache:
+def _words(content: str) -> WordIds:
     """The cache of a worker, kept from task to task."""
     if hash(content) not in _loaded:
         _loaded.clear()
-        _loaded[hash(content)] = WordCache(content)
+        _loaded[hash(content)] = WordIds(content)
     return _loaded[hash(content)]
 
 
@@ -169,11 +169,11 @@ def write_tokens(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: st
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], names=names)
 
         for batch in batches:
-            own_keys = batch.column(0).to_pylist()
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            for start in range(0, len(texts), 256):
-                for k, found in zip(own_keys[start:start + 256], words.encode(texts[start:start + 256])):
-                    keys.append(k)
+            own_keys, done = batch.column(0).to_pylist(), 0
+            for data, offsets in pieces(batch.column(1)):
+                for found in words.encode(data, offsets):
+                    keys.append(own_keys[done])
+                    done += 1
                     ids.append(found + end)
                     held += len(ids[-1]) // words.kind.itemsize
                     if held >= BLOCK_TOKENS or len(keys) >= BLOCK_DOCUMENTS:
