@@ -194,7 +194,7 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     points = stored(ordered.where("point is not null").dropDuplicates(["point"])
                     .withColumnRenamed("point", "digest").withColumn("point", F.monotonically_increasing_id()), "points")
 
-    firsts = points.select("point", "size", F.explode("firsts").alias("shingle"))
+    firsts = points.select("point", F.explode("firsts").alias("shingle"))
     shared = firsts.groupBy("shingle").count().where("count > 1").select("shingle")
     meeting = stored(firsts.join(shared, "shingle"), "meeting")
     pivots = meeting.groupBy("shingle").agg(F.min("point").alias("pivot"))
