@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # An integer as JSON writes it, or a string holding a decimal integer.
 INT_TEXT = r"^-?[0-9]+$"
@@ -23,6 +24,22 @@ JSON_OPTIONS = {
 }
 
 
+def json_object(text: Column, schema: T.StructType | str) -> Column:
+    """The members of ``text`` when it is exactly one JSON object, else null.
+
+    A parser stops at the end of an object and passes over what follows.
+    Read as the only element of a list, text with anything behind the object,
+    a second object, ``NaN`` or a missing brace isn't valid.
+    """
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), options)
+    # a fold refers to the parse once, so it runs once
+    return F.aggregate(found, F.struct(F.lit(0).alias("n"), F.lit(None).cast(schema).alias("own")), lambda s, x: F.struct(
+        (s["n"] + 1).alias("n"), x.alias("own")), lambda s: F.when(s["n"] == 1, s["own"]))
+
+
 def int_or_null(text: Column, type_name: str = "int") -> Column:
     """``text`` as an integer when it is one, else null."""
     return F.when(F.regexp_like(text, F.lit(INT_TEXT)), text.try_cast(type_name))

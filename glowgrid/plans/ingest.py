@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from glowgrid.functions.json import json_object
 from glowgrid.session import use_utc
 from glowgrid.sources import messages as M
 from glowgrid.sources.tables import table
@@ -143,11 +144,10 @@ def readings_to_json(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def bridge_unwrap(spark: SparkSession, base_dir: str) -> DataFrame:
     """The device message carried in each gateway webhook body."""
-    body = F.from_json("v", "payload string, _corrupt_record string",
-                       {"columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"})
+    body = json_object(F.col("v"), "payload string")
     df = (M.device_records(_messages(spark, base_dir), M.BRIDGE_TOPIC)
           .withColumn("_b", body)
-          .where(F.col("_b").isNotNull() & F.col("_b._corrupt_record").isNull() & F.col("_b.payload").isNotNull())
+          .where(F.col("_b.payload").isNotNull())
           .select("msg_offset", "t", F.col("_b.payload").alias("payload")))
     return M.dedup(df)
 

@@ -26,9 +26,14 @@ def _fs(spark: SparkSession, path: str):
 
 def write_batch(df: DataFrame, path: str, partition_by: list[str], batch_id: int,
                 sort_within: list[str] | None = None) -> None:
-    """Write one micro-batch under ``path``; re-running the same batch id replaces its own files."""
+    """Write one micro-batch under ``path``; re-running the same batch id replaces its own files.
+
+    Rows are gathered by partition first, so that a batch leaves few files.
+    """
     from pyspark.sql import functions as F
     out = df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+    if partition_by:
+        out = out.hint("rebalance", *partition_by)
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

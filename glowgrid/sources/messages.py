@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from glowgrid.functions.json import JSON_OPTIONS, decimal_or_null, int_or_null
+from glowgrid.functions.json import JSON_OPTIONS, decimal_or_null, int_or_null, json_object
 
 DEVICE_TOPIC = "ods_lamp_log"
 BRIDGE_TOPIC = "ods_lamp_bridge"
@@ -36,8 +36,7 @@ VALUE_FIELDS = MEASURES + ["info", "direct", "power"]
 PAYLOAD_SCHEMA = T.StructType(
     [T.StructField(name, T.StringType()) for name in TOP_FIELDS]
     + [T.StructField("values", T.StringType()),
-       T.StructField("test", T.StringType()),
-       T.StructField("_corrupt_record", T.StringType())])
+       T.StructField("test", T.StringType())])
 
 VALUES_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in VALUE_FIELDS])
 
@@ -81,9 +80,8 @@ def parse_payload(records: DataFrame, payload: str = "v") -> DataFrame:
     ``type_id``, ``error_code`` and ``ts_s`` (epoch seconds), ``values_json``,
     ``test_json``, ``is_reading`` and ``dt`` (UTC date of the record time).
     """
-    j = F.from_json(F.col(payload), PAYLOAD_SCHEMA, JSON_OPTIONS)
-    df = parse_once(records, j, "_j")
-    is_object = F.col("_j").isNotNull() & F.col("_j._corrupt_record").isNull()
+    df = parse_once(records, json_object(F.col(payload), PAYLOAD_SCHEMA), "_j")
+    is_object = F.col("_j").isNotNull()
     cols = {"is_object": F.coalesce(is_object, F.lit(False))}
     for name in TOP_FIELDS:
         cols[f"{name}_text"] = F.when(is_object, F.col(f"_j.{name}"))

@@ -3,6 +3,8 @@
 Sensor lines are parsed as they arrive, dirty lines go to a side table, and
 each sensor's readings of a micro-batch are folded in arrival order with the
 same step functions as the batch jobs, continuing from the stored state.
+Lines count however late they arrive; the numbers of lines seen are kept in the
+state store, so that one delivered twice counts once.
 """
 
 from __future__ import annotations
@@ -56,7 +58,7 @@ def start_deadband_alerts(spark: SparkSession, source_dir: str, out_dir: str, ch
     ship_package(spark)
     lines = sensor_stream(spark, source_dir)
     readings = (lines.where("clean").select("line_no", "sensor_id", "temperature", "t")
-                .withWatermark("t", "30 minutes").dropDuplicatesWithinWatermark(["line_no"]))
+                .dropDuplicates(["line_no"]))
     alerts = readings.groupBy("sensor_id").applyInPandasWithState(
         _deadband_group(threshold), ALERT_SCHEMA, "baseline double", "append", GroupStateTimeout.NoTimeout)
     dirty = lines.where(~F.col("clean")).select("line_no", "value", "t")

@@ -12,11 +12,12 @@ Each micro-batch (``foreachBatch``) is parsed once and cached, then written to
 
 Every table has a ``batch_id`` partition level written with dynamic partition
 overwrite, so a batch that is re-run after a failure replaces its own files.
-The census state (device flags, types, counts of open road-days) is written
-per batch under ``_census_state`` and read back by the next batch, which also
-cuts the lineage; road-days are released once the watermark has passed them.
-Copies of a log position are dropped across batches with
-``dropDuplicatesWithinWatermark``.
+Records count however late they arrive.  Copies of a log position share their
+record time, so a batch looks for positions seen before in the archive's
+partitions of its own days only.  The census state (device flags, types and
+counts of each road) is kept by day as well: a batch reads the newest state of
+the days it touches and writes the state of those days anew, so a late reading
+continues the counts of its day as they stood.
 """
 
 from __future__ import annotations
@@ -35,35 +36,36 @@ READING_COLUMNS = ["msg_offset", "t", "dt", "road_id", "device_id", "type_id", "
 STATE_PARTS = ["devices", "types", "counts"]
 
 
-def _state_path(out_root: str, batch_id: int) -> str:
-    return f"{out_root}/_census_state/batch={batch_id}"
-
-
-def read_state(spark: SparkSession, out_root: str, batch_id: int) -> dict[str, DataFrame] | None:
-    """The census state committed by the latest batch before ``batch_id`` (None at the start)."""
-    fs, root = _fs(spark, f"{out_root}/_census_state")
+def earlier(spark: SparkSession, path: str, days: list, batch_id: int) -> DataFrame | None:
+    """Rows of a batch table on the given days from batches before ``batch_id`` (None if there is no table yet)."""
+    fs, root = _fs(spark, path)
     if not fs.exists(root):
         return None
-    done = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("batch="):
-            n = int(name.split("=", 1)[1])
-            if n < batch_id and fs.exists(status.getPath().suffix("/counts/_SUCCESS")):
-                done.append(n)
-    if not done:
-        return None
-    path = _state_path(out_root, max(done))
-    return {part: spark.read.parquet(f"{path}/{part}") for part in STATE_PARTS}
+    return spark.read.parquet(path).where(F.col("dt").isin(days) & (F.col("batch_id") < batch_id))
+
+
+def read_state(spark: SparkSession, out_root: str, days: list, batch_id: int) -> dict[str, DataFrame] | None:
+    """The census state of each of the given days, as the latest batch before ``batch_id`` left it."""
+    state = {}
+    for part in STATE_PARTS:
+        rows = earlier(spark, f"{out_root}/_census_state/{part}", days, batch_id)
+        if rows is None:
+            return None
+        newest = rows.groupBy("dt").agg(F.max("batch_id").alias("batch_id"))
+        state[part] = rows.join(newest, ["dt", "batch_id"], "left_semi").drop("batch_id")
+    return state
 
 
-def process_batch(batch: DataFrame, batch_id: int, out_root: str, bucket_seconds: int = 300,
-                  release_after: str = "6 hours") -> None:
+def process_batch(batch: DataFrame, batch_id: int, out_root: str, bucket_seconds: int = 300) -> None:
     """Write one micro-batch of raw messages to every output (idempotent per batch id)."""
     spark = batch.sparkSession
     use_utc(spark)
-    parsed = (M.parse_payload(M.device_records(batch)).where(F.col("v").isNotNull())
-              .dropDuplicates(["msg_offset"]).persist())
+    records = M.device_records(batch).where(F.col("v").isNotNull()).dropDuplicates(["msg_offset"])
+    days = [row.dt for row in records.select(M.utc_date(F.col("t")).alias("dt")).distinct().collect()]
+    seen = earlier(spark, f"{out_root}/raw_archive", days, batch_id)
+    if seen is not None:
+        records = records.join(seen.select("msg_offset"), "msg_offset", "left_anti")
+    parsed = M.parse_payload(records).persist()
     try:
         write_batch(parsed.select("msg_offset", "dt", "road_id", F.col("v").alias("lines")),
                     f"{out_root}/raw_archive", ["dt", "road_id"], batch_id)
@@ -82,7 +84,7 @@ def process_batch(batch: DataFrame, batch_id: int, out_root: str, bucket_seconds
         routed = readings.select("msg_offset", route_column().alias("topic"), F.col("device_id").alias("key"),
                                  F.col("v").alias("value"))
 
-        state = read_state(spark, out_root, batch_id)
+        state = read_state(spark, out_root, days, batch_id)
         rows = readings.select(*READING_COLUMNS)
         snaps = C.census_per_message(rows, bucket_seconds, state).persist()
         write_batch(snaps.select("msg_offset", "road_id", "dt", "device_id", "normal_count", "abnormal_count",
@@ -97,32 +99,26 @@ def process_batch(batch: DataFrame, batch_id: int, out_root: str, bucket_seconds
         write_batch(routed.unionByName(census_msgs), f"{out_root}/topics", ["topic"], batch_id)
 
         new_state = C.census_state(rows, snaps, state)
-        horizon = rows.agg(F.max("t")).scalar()
-        open_day = M.utc_date(horizon - F.expr(f"INTERVAL {release_after}"))
-        target = _state_path(out_root, batch_id)
         for part in STATE_PARTS:
-            kept = new_state[part].where(F.col("dt") >= F.coalesce(open_day, F.lit("0001-01-01").cast("date")))
-            kept.write.mode("overwrite").parquet(f"{target}/{part}")
+            write_batch(new_state[part], f"{out_root}/_census_state/{part}", ["dt"], batch_id)
         snaps.unpersist()
     finally:
         parsed.unpersist()
 
 
 def start_ingest(spark: SparkSession, source_dir: str, out_root: str, checkpoint: str,
-                 available_now: bool = False, interval: str = "5 seconds", dedup_delay: str = "6 hours",
+                 available_now: bool = False, interval: str = "5 seconds",
                  max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the ingest query over a folder of message-log Parquet files.
 
-    The checkpoint keeps source offsets and deduplication state, so a stopped
-    query resumes where it left off; batch outputs are idempotent per batch id.
+    The checkpoint keeps source offsets, so a stopped query resumes where it left
+    off; batch outputs are idempotent per batch id.
     """
     use_utc(spark)
     reader = spark.readStream.schema(M.MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    source = (reader.parquet(source_dir)
-              .withWatermark("t", dedup_delay).dropDuplicatesWithinWatermark(["msg_offset"]))
-    writer = (source.writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, out_root))
+    writer = (reader.parquet(source_dir).writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, out_root))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()

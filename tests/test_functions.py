@@ -6,6 +6,7 @@ from compare import diff
 from pyspark.sql import functions as F
 
 from glowgrid.functions.hashing import double_bits, double_hash_code, scaled_hash, string_hash_code
+from glowgrid.functions.json import json_object
 from glowgrid.functions.text import highlight, split_dropping_trailing, utf16_length
 from glowgrid.operators import jsonwalk as J
 from glowgrid.operators.ordered import Running, ordered_scan
@@ -121,3 +122,12 @@ def test_parse_form_time(spark):
     df = spark.createDataFrame([("2026-03-15T08:00:00.123+08:00",), ("2026-03-15 08:00:00Z",), ("junk",)], "s string")
     got = [r[0] for r in df.select(parse_form_time(F.col("s"))).collect()]
     assert got == [dt.datetime(2026, 3, 15, 8, 0), dt.datetime(2026, 3, 15, 8, 0), None]
+
+
+def test_only_a_single_json_object_is_parsed(spark):
+    # made-up payloads
+    texts = ['{"a": "x"}', ' {"a": "x", "a": "y"} ', '{}', '{"a": "x"} trailing', '{"a": "x"}{"a": "y"}', '{"a": NaN}', '{"a": "x"', '[{"a": "x"}]',
+             '"x"', "null", "", None, '{"a": "x"}, {"a": "y"}']
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, v string")
+    parsed = rows.select("n", json_object(F.col("v"), "a string").isNotNull().alias("ok")).collect()
+    assert sorted(r.n for r in parsed if r.ok) == [0, 1, 2]

@@ -1,7 +1,9 @@
 """The streaming ingest job: outputs equal the batch jobs, across a stop and restart."""
 
+import datetime as dt
 import os
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from compare import diff
@@ -50,3 +52,25 @@ def test_rerun_of_a_batch_adds_nothing(spark, sf_small, scratch_dir):
     archive = read_output(spark, out, "raw_archive")
     assert archive.count() == ingest.raw_archive(spark, sf_small).count()
     assert read_output(spark, out, "dwd_device_count").count() == reports.device_census_stream(spark, sf_small).count()
+
+
+def test_late_records_are_kept_once(spark, odd_dir, scratch_dir):
+    """The newer half of two days' log comes first, the older half after a restart, then all of it again."""
+    table = pq.read_table(f"{odd_dir}/lamp_messages.parquet").sort_by([("t", "ascending"), ("msg_offset", "ascending")])
+    start = pc.min(table.column("t")).as_py()
+    table = table.filter(pc.less(table.column("t"), pa.scalar(start + dt.timedelta(days=2), table.column("t").type)))
+    pq.write_table(table, f"{scratch_dir}/lamp_messages.parquet")
+    cut = table.num_rows // 2
+    os.makedirs(f"{scratch_dir}/log")
+    out = f"{scratch_dir}/out"
+    for number, part in enumerate((table.slice(cut), table.slice(0, cut), table)):
+        pq.write_table(part, f"{scratch_dir}/log/part-{number}.parquet")
+        start_ingest(spark, f"{scratch_dir}/log", out, f"{scratch_dir}/ckpt", available_now=True).awaitTermination()
+
+    archive = read_output(spark, out, "raw_archive").select("msg_offset", "dt", "road_id", "lines")
+    assert diff(archive, ingest.raw_archive(spark, scratch_dir).collect()) == ""
+    routes = ingest.ingest_routes(spark, scratch_dir)
+    dirty = read_output(spark, out, "quarantine").select("msg_offset")
+    assert diff(dirty, routes.where("route = 'dirty'").select("msg_offset").collect()) == ""
+    counted = read_output(spark, out, "dwd_device_count").select("msg_offset")
+    assert diff(counted, routes.where("route != 'dirty'").select("msg_offset").collect()) == ""
