@@ -24,6 +24,8 @@ from glowgrid.sources.tables import table
 BLOCK_TOKENS = 2 << 20
 BLOCK_DOCUMENTS = 1 << 16
 CACHED_WORDS = 1_200_000
+#: Displacements of an index bucket that are tried at once.
+TRIALS = 128
 END_ID = 2
 
 BLOCK_FIELDS = ("part int, block int, low long, high long, n_tokens long, keys array<long>, ends array<long>, "
@@ -53,11 +55,14 @@ def build_index(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             shifts[b] = -int(place[0]) - 1
         else:
             shift = 1
-            while True:
-                place = (_hash(keys[own], shift) % np.uint64(n)).astype(np.int64)
-                if not taken[place].any() and len(set(place.tolist())) == len(own):
+            while True:  # many displacements at once: the last buckets need thousands of trials
+                tried = (_hash(keys[own], np.arange(shift, shift + TRIALS)[:, None]) % np.uint64(n)).astype(np.int64)
+                fits = ~taken[tried].any(1) & (np.diff(np.sort(tried, 1), axis=1) != 0).all(1)
+                if fits.any():
                     break
-                shift += 1
+                shift += TRIALS
+            shift += int(fits.argmax())
+            place = tried[fits.argmax()]
             shifts[b] = shift
         taken[place] = True
         firsts[place] = own
