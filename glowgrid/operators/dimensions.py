@@ -1,10 +1,10 @@
 """Dimension joins: road geography, the manager valid at a time, road views.
 
 Dimensions are joined to facts with ``bounded_broadcast``: a dimension is
-broadcast only after a cheap bounded count proves it small (the count reads
-at most ``limit + 1`` rows).  Beyond the bound the join is left to the
-planner, which shuffles both sides (and adaptive execution may still switch
-to a broadcast once it has measured the real sizes).
+broadcast only if the files of its tables are small, which the planner knows
+from listing them.  Beyond the bound the join is left to the planner, which
+shuffles both sides (and adaptive execution may still switch to a broadcast
+once it has measured the real sizes).
 """
 
 from __future__ import annotations
@@ -12,45 +12,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS_CONF = "glowgrid.broadcast.maxRows"
-DEFAULT_BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES_CONF = "glowgrid.broadcast.maxBytes"
+DEFAULT_BROADCAST_BYTES = 32 << 20
 OPEN_END = "9999-12-31 23:59:59"
 DEFAULT_AS_OF = "2026-03-15 00:00:00"
 
 
-_PROVEN: dict[tuple, bool] = {}
+def bounded_broadcast(df: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """``broadcast(df)`` when the tables it is made from hold at most ``max_bytes`` together, else ``df``.
 
-
-def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``broadcast(df)`` when ``df`` provably has at most ``max_rows`` rows, else ``df``.
-
-    The proof is a count that stops after ``max_rows + 1`` rows.  Its result
-    is remembered for the same plan over the same input files, so building a
-    report repeatedly does not repeat the count.
+    For dimensions only, whose joins and filters never give more rows than
+    their largest table.  (The planner's own estimate multiplies the sizes of
+    joined tables, and so takes a join of three small ones for a huge one.)
     """
     if df.isStreaming:
         return df
-    if max_rows is None:
-        max_rows = int(df.sparkSession.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
-    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
-    small = _PROVEN.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _PROVEN[key] = small
-    return F.broadcast(df) if small else df
+    if max_bytes is None:
+        max_bytes = int(df.sparkSession.conf.get(BROADCAST_BYTES_CONF, str(DEFAULT_BROADCAST_BYTES)))
+    tables, size = df._jdf.queryExecution().optimizedPlan().collectLeaves().iterator(), 0
+    while tables.hasNext():
+        size += int(tables.next().stats().sizeInBytes())
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def province_region(province: DataFrame, region: DataFrame) -> DataFrame:
-    """Provinces with their region; the region id is stored as text and read as an integer.
-
-    Provinces and regions are fixed-size tables (a few dozen rows that do
-    not grow with the fleet), so they are broadcast without a check.
-    """
+    """Provinces with their region; the region id is stored as text and read as an integer."""
     p = province.select(F.col("id").alias("province_id"), F.col("name").alias("province_name"),
                         "area_code", "iso_code",
                         F.col("region_id").try_cast("bigint").alias("region_id"))
     r = region.select(F.col("id").alias("region_id"), "region_name")
-    return p.join(F.broadcast(r), "region_id")
+    return p.join(bounded_broadcast(r), "region_id")
 
 
 def road_geography(road: DataFrame, province: DataFrame, region: DataFrame) -> DataFrame:
@@ -61,7 +52,7 @@ def road_geography(road: DataFrame, province: DataFrame, region: DataFrame) -> D
     """
     r = road.select(F.col("id").alias("road_id"), F.col("name").alias("road_name"),
                     "city_name", "province_id")
-    return (r.join(F.broadcast(province_region(province, region)), "province_id")
+    return (r.join(bounded_broadcast(province_region(province, region)), "province_id")
             .select("road_id", "road_name", "city_name", "province_id", "province_name",
                     "area_code", "iso_code", "region_id", "region_name"))
 

@@ -13,14 +13,14 @@ from glowgrid.sinks import files
 ARCHIVE_PARTITIONS = ["dt", "road_id"]
 
 
-def archive_compaction(spark: SparkSession, base_dir: str, small_files: int = 64) -> DataFrame:
-    """Write the raw archive in many small files, compact it, and return the compacted rows.
+def archive_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the raw archive as it comes, compact it, and return the compacted rows.
 
-    The work folder is a fresh folder under the cluster's shared checkpoint
-    folder.  The returned rows equal the archive before compaction.
+    Each task of the first write leaves a file in every partition it has rows
+    for.  The work folder is a fresh folder under the cluster's shared
+    checkpoint folder.  The returned rows equal the archive before compaction.
     """
     root = f"{checkpoint_dir(spark).rstrip('/')}/raw_archive-{uuid.uuid4().hex}"
-    archive = raw_archive(spark, base_dir)
-    files.write_version(archive.repartition(small_files), root, ARCHIVE_PARTITIONS)
+    files.write_version(raw_archive(spark, base_dir), root, ARCHIVE_PARTITIONS)
     files.compact(spark, root, ARCHIVE_PARTITIONS)
     return files.read_current(spark, root).select("msg_offset", "dt", "road_id", "lines")

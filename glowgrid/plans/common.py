@@ -22,12 +22,20 @@ def parsed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def readings(spark: SparkSession, base_dir: str, columns: list[str] | None = None,
-             where: Column | None = None) -> DataFrame:
-    """Deduplicated usable readings, narrowed to ``columns``."""
+             where: Column | None = None, roads: DataFrame | None = None, once: bool = True) -> DataFrame:
+    """Usable readings, narrowed to ``columns``.
+
+    ``roads`` keeps the readings of its ``road_id`` values alone, before
+    anything is shuffled.  ``once=False`` leaves copies of a log position in,
+    for results that equal rows can't change: distinct counts, latest values.
+    """
     df = parsed(spark, base_dir).where("is_reading")
     if where is not None:
         df = df.where(where)
-    return M.dedup(df.select(*(columns or READING_COLUMNS)))
+    if roads is not None:
+        df = df.join(D.bounded_broadcast(roads.select("road_id")), "road_id", "left_semi")
+    df = df.select(*(columns or READING_COLUMNS))
+    return M.dedup(df) if once else df
 
 
 def payloads_with(spark: SparkSession, base_dir: str, required: list[str], columns: list[str]) -> DataFrame:

@@ -19,7 +19,7 @@ ORDER = ["t", "msg_offset"]
 
 def device_status_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """One current status row per device: the fields of its last reading."""
-    rd = P.readings(spark, base_dir, ["msg_offset", "t", "device_id", "road_id", "type_id", "error_code", "ts_s"])
+    rd = P.readings(spark, base_dir, ["msg_offset", "t", "device_id", "road_id", "type_id", "error_code", "ts_s"], once=False)
     latest = latest_per_key(rd, ["device_id"], ORDER)
     return latest.select(
         "device_id", "msg_offset", "road_id", "type_id", "error_code", F.col("ts_s").alias("timestamp"),
@@ -31,7 +31,6 @@ def device_field_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per device and numeric sensor field, the last counting value (a keyed hash of fields)."""
     df = P.parsed(spark, base_dir).where(F.col("is_object") & F.col("device_id").isNotNull())
     df = M.sensor_values(df.select("msg_offset", "t", "device_id", "values_json"), M.MEASURES, prefix="_f_")
-    df = M.dedup(df.drop("values_json"))
     pairs = F.explode(F.array(*[F.struct(F.lit(m).alias("field"), decimal_or_null(F.col(f"_f_{m}")).alias("value"))
                                 for m in M.MEASURES]))
     long = df.select("msg_offset", "t", "device_id", pairs.alias("p")).select(
@@ -74,7 +73,7 @@ def type_deadband_alerts(spark: SparkSession, base_dir: str, threshold: float =
                                          & F.col("type_id").isNotNull())
     df = M.sensor_values(df.select("msg_offset", "t", "device_id", "type_id", "values_json"), ["temperature"])
     df = df.withColumn("temperature", decimal_or_null(F.col("temperature"))).where(F.col("temperature").isNotNull())
-    df = M.dedup(df.drop("values_json"))
+    df = df.drop("values_json").dropDuplicates(["msg_offset"])  # comparing whole rows would turn -0.0 into 0.0
     out = A.deadband(df, "type_id", ORDER, "temperature", threshold, ["msg_offset", "type_id", "device_id"],
                      only_alerts=True)
     return out.select("msg_offset", "type_id", "device_id", F.col("baseline").alias("previous"), "current")
@@ -128,13 +127,14 @@ def daily_device_sketches(spark: SparkSession, base_dir: str, lg_k: int = 14) ->
     """Mergeable distinct-device sketches per road and day (union them for longer spans).
 
     Distinct counting is idempotent, so repeated log positions need no
-    deduplication shuffle; the sketch aggregate is combined map-side.
+    deduplication shuffle; the sketch aggregate is combined map-side.  A
+    sketch of up to ``2 ** lg_k`` devices counts them exactly.
     """
     df = P.parsed(spark, base_dir).where("is_reading")
-    return df.groupBy("road_id", "dt").agg(F.hll_sketch_agg("device_id", lg_k).alias("sketch"))
+    return df.groupBy("road_id", "dt").agg(F.theta_sketch_agg("device_id", lg_k).alias("sketch"))
 
 
 def road_daily_devices_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated number of distinct reporting devices per road and day."""
     return daily_device_sketches(spark, base_dir).select(
-        "road_id", "dt", F.hll_sketch_estimate("sketch").cast("bigint").alias("devices"))
+        "road_id", "dt", F.theta_sketch_estimate("sketch").cast("bigint").alias("devices"))

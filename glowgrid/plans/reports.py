@@ -8,7 +8,7 @@ subqueries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glowgrid.operators import census as C
@@ -35,26 +35,29 @@ def device_census_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def device_set_ops(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sizes of the healthy and faulty device sets and their combinations per road and day."""
-    return C.device_set_sizes(P.readings(spark, base_dir))
+    return C.device_set_sizes(P.readings(spark, base_dir, once=False))
 
 
-def _normal(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
-    return P.readings(spark, base_dir, columns, where=F.col("error_code") != 1)
+def _normal(spark: SparkSession, base_dir: str, columns: list[str], roads: DataFrame | None = None,
+            once: bool = True) -> DataFrame:
+    return P.readings(spark, base_dir, columns, F.col("error_code") != 1, roads, once)
+
+
+def _roads(spark: SparkSession, base_dir: str, chosen: Column | None = None) -> DataFrame:
+    """The names of all roads, or of those that ``chosen`` picks."""
+    geo = P.geography(spark, base_dir).select("road_id", "road_name", "city_name", "province_name")
+    return geo if chosen is None else geo.where(chosen)
 
 
 def national_device_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact number of distinct devices with a healthy reading on a road with full geography."""
-    normal = _normal(spark, base_dir, ["msg_offset", "road_id", "device_id"])
-    geo = P.geography(spark, base_dir).select("road_id")
-    devices = D.with_geography(normal, geo).select("device_id").distinct()
+    devices = _normal(spark, base_dir, ["device_id"], _roads(spark, base_dir), once=False).distinct()
     return devices.agg(F.count(F.lit(1)).cast("bigint").alias("devices"))
 
 
-def _normal_measures(spark: SparkSession, base_dir: str) -> DataFrame:
-    parsed = P.parsed(spark, base_dir).where(F.col("is_reading") & (F.col("error_code") != 1))
-    df = M.measure_values(parsed.select("msg_offset", "t", "dt", "road_id", "device_id", "type_id",
-                                        "error_code", "values_json"))
-    return M.dedup(df.drop("values_json"))
+def _normal_measures(spark: SparkSession, base_dir: str, roads: DataFrame) -> DataFrame:
+    normal = _normal(spark, base_dir, ["msg_offset", "dt", "road_id", "values_json"], roads, once=False)
+    return M.dedup(M.measure_values(normal).drop("values_json"))
 
 
 MEASURE_COLUMNS = ["voltage", "temperature", "humidity", "lighting", "pm2_5", "co_2"]
@@ -62,7 +65,8 @@ MEASURE_COLUMNS = ["voltage", "temperature", "humidity", "lighting", "pm2_5", "c
 
 def road_avg_enriched(spark: SparkSession, base_dir: str, as_of: str = D.DEFAULT_AS_OF) -> DataFrame:
     """All-time average sensor values per road with geography and current manager."""
-    avgs = _normal_measures(spark, base_dir).groupBy("road_id").agg(*[F.avg(m).alias(m) for m in MEASURE_COLUMNS])
+    normal = _normal_measures(spark, base_dir, _roads(spark, base_dir))
+    avgs = normal.groupBy("road_id").agg(*[F.avg(m).alias(m) for m in MEASURE_COLUMNS])
     view = P.road_view(spark, base_dir, as_of).select("road_id", "road_name", "city_name", "province_name",
                                                       "region_name", "manager")
     return D.with_geography(avgs, view).select("road_id", "road_name", "city_name", "province_name",
@@ -89,12 +93,8 @@ def _region_predicate(spark, base_dir, road, city, province):
 def list_devices_page(spark: SparkSession, base_dir: str, road=None, city=None, province=P.DEFAULT,
                       page: int = 2, size: int = 100) -> DataFrame:
     """One page of healthy readings of a region, ordered by road then log position."""
-    normal = _normal(spark, base_dir, ["msg_offset", "road_id", "device_id"])
-    geo = P.geography(spark, base_dir).select("road_id", "road_name", "city_name", "province_name")
-    rows = D.with_geography(normal, geo)
-    pred = _region_predicate(spark, base_dir, road, city, province)
-    if pred is not None:
-        rows = rows.where(pred)
+    roads = _roads(spark, base_dir, _region_predicate(spark, base_dir, road, city, province))
+    rows = D.with_geography(_normal(spark, base_dir, ["msg_offset", "road_id", "device_id"], roads), roads)
     total = rows.agg(F.count(F.lit(1))).scalar()
     paged = P.page_of(rows, [F.col("road_id"), F.col("msg_offset")], page, size)
     return paged.select("position", "msg_offset", "device_id", "road_id", "road_name", "city_name",
@@ -145,7 +145,7 @@ def device_wide(spark: SparkSession, base_dir: str, as_of: str = D.DEFAULT_AS_OF
     """Every usable reading with typed measures, road geography and the road's manager."""
     parsed = P.parsed(spark, base_dir).where("is_reading")
     df = M.measure_values(parsed.select(*P.READING_COLUMNS, "values_json")).drop("values_json")
-    df = M.dedup(df)
+    df = df.dropDuplicates(["msg_offset"])  # comparing whole rows would turn -0.0 into 0.0
     view = P.road_view(spark, base_dir, as_of).select("road_id", "road_name", "city_name", "province_name",
                                                       "region_name", "manager")
     return D.with_geography(df, view).select(
@@ -165,7 +165,7 @@ def error_wide(spark: SparkSession, base_dir: str, as_of: str = D.DEFAULT_AS_OF)
 
 def road_wide(spark: SparkSession, base_dir: str, as_of: str = D.DEFAULT_AS_OF) -> DataFrame:
     """Final daily census per road joined to geography and manager."""
-    daily = C.daily_census(P.readings(spark, base_dir))
+    daily = C.daily_census(P.readings(spark, base_dir, once=False))
     view = P.road_view(spark, base_dir, as_of).select("road_id", "road_name", "city_name", "province_name",
                                                       "region_name", "manager")
     return D.with_geography(daily, view).select(
@@ -173,11 +173,11 @@ def road_wide(spark: SparkSession, base_dir: str, as_of: str = D.DEFAULT_AS_OF)
         "road_name", "city_name", "province_name", "region_name", "manager")
 
 
-def _daily_with_geography(spark: SparkSession, base_dir: str) -> DataFrame:
-    daily = C.daily_census(P.readings(spark, base_dir)).withColumns(
+def _daily_with_geography(spark: SparkSession, base_dir: str, chosen: Column) -> DataFrame:
+    roads = _roads(spark, base_dir, chosen)
+    daily = C.daily_census(P.readings(spark, base_dir, roads=roads, once=False)).withColumns(
         {"new_device_count": F.col("normal_count"), "new_type_count": F.col("type_count")})
-    geo = P.geography(spark, base_dir).select("road_id", "road_name", "city_name", "province_name")
-    return D.with_geography(daily, geo)
+    return D.with_geography(daily, roads)
 
 
 def _sum_counters(df: DataFrame, group: list[str]) -> DataFrame:
@@ -189,7 +189,7 @@ def road_daily_counts(spark: SparkSession, base_dir: str, road=P.DEFAULT) -> Dat
     """Daily census totals for one road name."""
     if road is P.DEFAULT:
         road = P.road_field_of(spark, base_dir, "name")
-    df = _daily_with_geography(spark, base_dir).where(F.col("road_name") == road)
+    df = _daily_with_geography(spark, base_dir, F.col("road_name") == road)
     return _sum_counters(df, ["province_name", "city_name", "road_name", "dt"])
 
 
@@ -197,7 +197,7 @@ def city_daily_counts(spark: SparkSession, base_dir: str, city=P.DEFAULT) -> Dat
     """Daily census totals for one city."""
     if city is P.DEFAULT:
         city = P.road_field_of(spark, base_dir, "city_name")
-    df = _daily_with_geography(spark, base_dir).where(F.col("city_name") == city)
+    df = _daily_with_geography(spark, base_dir, F.col("city_name") == city)
     return _sum_counters(df, ["province_name", "city_name", "dt"])
 
 
@@ -205,15 +205,15 @@ def province_daily_counts(spark: SparkSession, base_dir: str, province=P.DEFAULT
     """Daily census totals for one province, grouped by its cities."""
     if province is P.DEFAULT:
         province = P.province_name_of(spark, base_dir)
-    df = _daily_with_geography(spark, base_dir).where(F.col("province_name") == province)
+    df = _daily_with_geography(spark, base_dir, F.col("province_name") == province)
     return _sum_counters(df, ["province_name", "city_name", "dt"])
 
 
 def sensor_daily_avg(spark: SparkSession, base_dir: str, road=None, city=None, province=P.DEFAULT) -> DataFrame:
     """Daily mean sensor values per road of the chosen region (no region: no rows)."""
     pred = _region_predicate(spark, base_dir, road, city, province)
-    geo = P.geography(spark, base_dir).select("road_id", "road_name", "city_name", "province_name")
-    df = D.with_geography(_normal_measures(spark, base_dir), geo).where(F.lit(False) if pred is None else pred)
+    roads = _roads(spark, base_dir, F.lit(False) if pred is None else pred)
+    df = D.with_geography(_normal_measures(spark, base_dir, roads), roads)
     keys = ["province_name", "city_name", "road_name", "dt"]
     return df.groupBy(*keys).agg(*[F.avg(m).alias(m) for m in MEASURE_COLUMNS]).orderBy("dt", *keys[:3])
 
@@ -226,9 +226,9 @@ def province_type_count(spark: SparkSession, base_dir: str, province=P.DEFAULT)
     """Healthy readings per device type in one province, labelled with the type name."""
     if province is P.DEFAULT:
         province = P.province_name_of(spark, base_dir)
-    normal = _normal(spark, base_dir, ["msg_offset", "road_id", "type_id"])
-    geo = P.geography(spark, base_dir).select("road_id", "province_name")
-    counts = (D.with_geography(normal, geo).where(F.col("province_name") == province)
+    roads = _roads(spark, base_dir, F.col("province_name") == province)
+    normal = _normal(spark, base_dir, ["msg_offset", "road_id", "type_id"], roads)
+    counts = (D.with_geography(normal, roads)
               .groupBy("province_name", "type_id")
               .agg(F.count(F.lit(1)).cast("bigint").alias("readings")))
     types = P.dims(spark, base_dir)["base_device_type"].select(
@@ -240,7 +240,7 @@ def province_type_count(spark: SparkSession, base_dir: str, province=P.DEFAULT)
 
 def latest_road_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each road's census as it stands after its last reading, with the road name."""
-    daily = C.daily_census(P.readings(spark, base_dir))
+    daily = C.daily_census(P.readings(spark, base_dir, once=False))
     latest = C.latest_per_key(daily, ["road_id"], ["dt"])
     roads = P.dims(spark, base_dir)["base_road"].select(F.col("id").alias("road_id"), F.col("name").alias("road_name"))
     return (latest.join(D.bounded_broadcast(roads), "road_id", "left")

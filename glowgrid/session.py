@@ -43,14 +43,16 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
-    The setting is read from the session.  Only when it is unset (a local test
-    session) a fresh folder is created for this process.
+    The setting is read from the session.  A local session without it gets a
+    fresh folder; on a cluster the executors couldn't see that, so it is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="glowgrid-ckpt-")
         sc.setCheckpointDir(current)
     elif not (hasattr(sc, "getCheckpointDir") and sc.getCheckpointDir()):
@@ -58,12 +60,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return current
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder (survives executor loss)."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per context).
 

@@ -127,9 +127,14 @@ def test_array(df: DataFrame) -> DataFrame:
     return df.withColumn("test", F.when(is_array, arr))
 
 
-def dedup(df: DataFrame, key: str = "msg_offset") -> DataFrame:
-    """One row per log position.  Copies are whole-row equal, so any row is kept."""
-    return df.dropDuplicates([key])
+def dedup(df: DataFrame) -> DataFrame:
+    """One row per log position, for rows that carry ``msg_offset``.
+
+    Copies are equal in every column.  Comparing whole rows hashes where
+    picking a row per position would sort, and keeps all columns in the
+    shuffle, so that several uses of the same readings share it.
+    """
+    return df.distinct()
 
 
 def parsed_records(messages: DataFrame) -> DataFrame:
