@@ -54,6 +54,23 @@ def test_daily_census_equals_last_snapshot(spark, odd_dir, odd_readings):
     assert diff(got, expected) == ""
 
 
+def test_daily_counts_of_a_city_and_a_province(spark, odd_dir, odd_readings):
+    roads, provinces, regions = (M.load(odd_dir, f"base_{name}") for name in ("road", "province", "region"))
+    places = [(r["id"], r["city_name"], p["name"]) for r in roads for p in provinces for g in regions
+              if r["province_id"] is not None and r["province_id"] == p["id"] and M.as_int(p["region_id"]) == g["id"]]
+    model, last = M.census_stream(odd_readings), {}
+    for r in sorted(odd_readings, key=lambda r: (r["t"], r["msg_offset"])):
+        last[(r["road_id"], r["dt"])] = model[r["msg_offset"]]
+    sums = defaultdict(lambda: [0.0] * 6)
+    for (road, day), (normal, abnormal, total, _, types, *_) in last.items():
+        for _, city, province in (p for p in places if p[0] == road):
+            own = sums[province, city, day]
+            own[:] = [a + b for a, b in zip(own, (normal, types, normal, abnormal, total, types))]
+    for report, column, name in ((reports.city_daily_counts, 1, places[0][1]), (reports.province_daily_counts, 0, places[0][2])):
+        expected = [(*key, *own) for key, own in sums.items() if key[column] == name]
+        assert expected and diff(report(spark, odd_dir, name), expected) == ""
+
+
 def test_deadband_alert_and_trace(spark, odd_dir, odd_sensors):
     model = M.deadband(odd_sensors, "sensor_id", ["t", "line_no"], 1.0)
     alerts = [(r["line_no"], r["sensor_id"], b, r["temperature"]) for r, b, hit in model if hit]
