@@ -4,7 +4,9 @@ A page falls into blocks at block-level tags.  The first pass decides blocks
 that speak for themselves: those inside navigation, headers, footers, asides,
 forms and the like, or within elements named as adverts, comments, notices or
 sidebars, are boilerplate, as are blocks made of links; long blocks with
-enough common words are text.  The second pass gives each short block that is
+enough common words are text.  Names are compared as whole words of a class, id
+or role, and a name doesn't count on an element around the article, nor on one
+around everything that could be text.  The second pass gives each short block that is
 still open the label of the nearest decided blocks around it.
 """
 
@@ -27,29 +29,58 @@ INLINE = set("a abbr b bdi bdo big cite code data dfn em font i img ins kbd labe
              "time tt u var wbr del".split())
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 OUTSIDE = set("nav header footer aside form menu button dialog head".split())
-NAMED = re.compile(r"""(?:class|id|role)\s*=\s*["']?[^"'>]*\b(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|"""
-                   r"""cookies?|disclaimer|footer|header|menu|nav\w*|newsletter|notices?|popup|promo\w*|related|replies|share|"""
-                   r"""sharing|sidebar|social|sponsor\w*|subscribe|widget)\b""", re.I)
+NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+NAMED = re.compile(r"ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|cookies?|disclaimer|footer|header|menu|nav|navbar|"
+                   r"navigation|newsletter|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget")
+#: Words that only say where or how such an element stands, as in "site-footer" or "sidebar-left".
+BESIDE_NAME = set("site main top bottom left right global primary secondary list container wrapper area block box bar links".split())
 COMMON = {w for words in COMMON_WORDS.values() for w in words} | {"la", "de", "en", "un"}
 LONG_CHARS = 70
 COMMON_SHARE = 0.12
 LINK_SHARE = 0.4
 
 
+def is_named(attributes: str, in_article: bool) -> bool:
+    """Whether a class, id or role names something beside the article; an article's own header belongs to it."""
+    for match in NAMES.finditer(attributes):
+        for name in (match[1] or match[2] or match[3] or "").lower().split():
+            parts = [x for x in re.split("[-_]+", name) if x and x not in BESIDE_NAME]
+            if parts and all(NAMED.fullmatch(x) and not (in_article and x == "header") for x in parts):
+                return True
+    return False
+
+
 def blocks(page: str) -> list[list]:
     """Text, linked characters, whether it is outside the article, and whether it is a heading, for each block in order."""
     found: list[list] = []
-    open_tags: list[tuple[str, bool]] = []
+    # of each open element: tag, whether the tag and whether its name sets it apart, and its place in articles
+    open_tags: list[tuple[str, bool, bool, int | None]] = []
+    # named elements by number, each with the number of the next one around it; 0 stands for the page
+    around, named = [0], 0
+    # tag, innermost named element and characters of each article and main element
+    articles: list[list] = []
+    in_article = size = 0
     text: list[str] = []
     linked, in_link, heading, outside = 0, 0, False, 0
 
     def close() -> None:
-        nonlocal text, linked
+        nonlocal text, linked, size
         content = " ".join(html.unescape("".join(text)).split())
         if content:
-            found.append([content, linked, outside > 0, heading])
+            found.append([content, linked, outside > 0, heading, named])
+            size += 0 if outside else len(content)
         text, linked = [], 0
 
+    def leave(k: int) -> None:
+        nonlocal outside, named, in_article
+        for tag, apart, by_name, article in reversed(open_tags[k:]):
+            outside -= apart
+            named = around[named] if by_name else named
+            in_article -= tag == "article"
+            if article is not None:
+                articles[article][2] += size
+        del open_tags[k:]
+
     at = 0
     for match in TOKENS.finditer(page):
         piece = page[at:match.start()]
@@ -67,19 +98,40 @@ def blocks(page: str) -> list[list]:
                 in_link = max(0, in_link - 1)
             for k in range(len(open_tags) - 1, -1, -1):
                 if open_tags[k][0] == name:
-                    outside -= sum(x[1] for x in open_tags[k:])
-                    del open_tags[k:]
+                    leave(k)
                     break
         elif name == "a":
             in_link = 1
         elif name not in EMPTY and name not in INLINE and name != "p":
-            apart = name in OUTSIDE and not (name == "header" and any(t[0] == "article" for t in open_tags)) or (
-                name not in ("html", "body", "article", "main") and NAMED.search(match[4]) is not None)
-            open_tags.append((name, apart))
+            apart = name in OUTSIDE and not (name == "header" and in_article)
+            by_name = not apart and name not in ("html", "body", "article", "main") and is_named(match[4], in_article > 0)
+            if by_name:
+                around.append(named)
+                named = len(around) - 1
+            article = None
+            if name in ("article", "main"):
+                article = len(articles)
+                articles.append([name, named, -size])
+            in_article += name == "article"
+            open_tags.append((name, apart, by_name, article))
             outside += apart
     text.append(page[at:])
     close()
-    return found
+    leave(0)
+
+    # the longest main element and the longest article are the page's own, unless that article is a mere teaser beside longer text
+    holders = {0}
+    for kind in ("main", "article"):
+        _, holder, chars = max((x for x in articles if x[0] == kind), key=lambda x: x[2], default=("", 0, 0))
+        if kind == "main" or 2 * chars > sum(len(x[0]) for x in found if not x[2] and x[4] in holders):
+            while holder:
+                holders.add(holder)
+                holder = around[holder]
+    depth = [0] * len(around)
+    for k in range(1, len(around)):
+        depth[k] = 0 if k in holders else depth[around[k]] + 1
+    least = min((depth[x[4]] for x in found if not x[2] and x[1] <= LINK_SHARE * len(x[0])), default=0)
+    return [[content, linked, apart or depth[inner] > least, heading] for content, linked, apart, heading, inner in found]
 
 
 def main_text(page: str) -> str:

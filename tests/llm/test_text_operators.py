@@ -177,6 +177,19 @@ def test_main_text_leaves_the_frame_out():
     assert main_text.main_text("") == ""
 
 
+def test_layout_names_keep_the_article():
+    prose = "The river is long and it runs to the sea, as it was in the time of the old kings."
+    other = "All of this is only for the people who have come to the end of a page and want to read more."
+    article = f'<header class="entry-header"><h1>Rivers</h1></header><p>{prose}</p>'
+    for page in (f'<div class="content no-sidebar"><p>{prose}</p></div>', f'<div class="sidebar"><p>{prose}</p><div id="comments">{other}</div></div>',
+                 f'<div class="sidebar"><main>{prose}</main></div><div class="related"><article>Read more.</article></div>'):
+        assert main_text.main_text(page) == prose
+    for page in (f'<article>{article}</article><div class="site-footer">{other}</div>',
+                 f'<div class="layout sidebar"><nav>{other}</nav><article>{article}</article></div><div class="cookie-notice">{other}</div>',
+                 f'<main><article>{article.replace("entry-", "")}</article><div id="comments"><article>{other[:80]}</article></div></main>'):
+        assert main_text.main_text(page) == f"Rivers {prose}"
+
+
 def test_quality_counts(spark, docs):
     rows = divergence.measures(docs.select("doc_id", "text", F.col("text").alias("own"))).collect()
     for r in rows:
