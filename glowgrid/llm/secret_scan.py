@@ -1,11 +1,15 @@
 """Secrets in texts: candidates by pattern, false positives removed by a random forest.
 
-Long runs of letters, digits and key characters are candidates.  The forest
+Long runs of letters, digits and key characters are candidates, and so is any
+value that is assigned to a word like "password", whatever it looks like.  The forest
 looks at their length, how their characters alternate, how much of them is
 ordinary words, whether they look like a path or an address, and at the words
 beside them.  It learns from labelled findings; where nobody has labelled any,
 :func:`marked` labels those that their form or the words beside them give away,
-and the forest carries that over to the rest.
+and the forest carries that over to the rest.  Assigned values have trees of
+their own: short or plain ones look like ordinary words in all other respects.
+Without labels every assigned value counts as a secret, also a harmless one such
+as in ``token = next(tokens)``; labelled findings teach the trees to tell them apart.
 """
 
 from __future__ import annotations
@@ -30,13 +34,48 @@ DEPTH = 6
 SECRET_FROM = 0.5
 MASK = "[secret]"
 
-#: Words that announce a secret, and forms that are none: numbers, addresses, dates, versions and web or file paths.
-ANNOUNCED = r"(?i)(token|secret|passw(or)?d|pwd|api[_-]?key|access[_-]?key|private[_-]?key|credentials?|bearer)\W{0,6}$"
+#: Characters kept on either side of a finding.
+BESIDE = 24
+#: Words that announce a secret, and signs that assign a value to them.
+WORDS = r"(?:token|secret|passw(?:or)?d|pwd|api[_-]?key|access[_-]?key|private[_-]?key|credentials?|bearer)"
+ASSIGNED = WORDS + r"""[\\"'`)\]*]{0,2}\s{0,3}(?:[:=]{1,2}>?|->|>)\s{0,3}"""
+ANNOUNCED = WORDS + r"\W{0,6}$"
+OPENING = r"""\\?["'`]?$"""
+ASSIGNING, ANNOUNCING, ASSIGNED_TO = (re.compile(x, re.I) for x in (ASSIGNED, ANNOUNCED, ASSIGNED + OPENING))
+#: Each announcing word has one of these in it; most texts have none and need no slower search.
+WORD_PARTS = ("token", "secret", "passw", "pwd", "key", "credential", "bearer")
+#: An assigned value: what stands in quotes, or all up to a blank, a closing tag or the next field.
+VALUE = re.compile(r"""(\\?["'`])((?:(?!\1)(?:\\.|[^\n]))+)\1|\\?["'`]?((?:(?!</|[,;]\\?["']|&\w+=)\S)+)""")
+#: Forms that are no secrets: numbers, addresses, dates, versions and web or file paths.
 HARMLESS = r"^([0-9.:+/_-]+|[^@]+@[^@]+\.[A-Za-z]+|(?i:https?:)?//.*|www\..*|[A-Za-z_-]+(/[A-Za-z0-9_.-]+)+)$"
 
 FIELDS = "start int, length int, before string, after string, finding string"
 
 
+def candidates(text: str) -> list[tuple[int, int]]:
+    """Start and end of each candidate, in order and without overlaps."""
+    assigned, end, folded = [], 0, text.casefold()
+    for m in ASSIGNING.finditer(text) if any(part in folded for part in WORD_PARTS) else ():
+        value = VALUE.match(text, m.end()) if m.end() >= end else None
+        if value:
+            start, end = value.span(2 if value[2] else 3)
+            if not value[2]:
+                end = start + len(text[start:end].rstrip(".,;:)]}>\"'`\\"))
+            if end > start:
+                assigned.append((start, end))
+    spots, at = [], 0
+    for start, end in [*assigned, (len(text), len(text))]:
+        for m in CANDIDATE.finditer(text, at, start):
+            value = m[0].strip(".:=-")
+            first = m.start() + m[0].index(value)
+            if len(value) >= SHORTEST or value and ANNOUNCING.search(text[max(0, first - BESIDE):first]):
+                spots.append((first, first + len(value)))
+        if end > start:
+            spots.append((start, end))
+        at = end
+    return spots
+
+
 def findings(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per candidate: ``key``, where it stands (code points), up to 24 characters on either side, and itself."""
     prepare(docs.sparkSession)
@@ -46,13 +85,9 @@ def findings(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
         for batch in batches:
             at, rows = [], []
             for k, own in enumerate(batch.column(1).to_pylist()):
-                for m in CANDIDATE.finditer(own or ""):
-                    value = m[0].strip(".:=-")
-                    if len(value) >= SHORTEST:
-                        start = m.start() + m[0].index(value)
-                        end = start + len(value)
-                        at.append(k)
-                        rows.append((start, len(value), own[max(0, start - 24):start], own[end:end + 24], value))
+                for start, end in candidates(own or ""):
+                    at.append(k)
+                    rows.append((start, end - start, own[max(0, start - BESIDE):start], own[end:end + BESIDE], own[start:end]))
             columns = list(zip(*rows)) or [()] * 5
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(at, pa.int64()))] + [
                 pa.array(c, t) for c, t in zip(columns, [pa.int32(), pa.int32(), pa.string(), pa.string(), pa.string()])],
@@ -63,8 +98,13 @@ def findings(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
 
 
 def marked() -> Column:
-    """1 for findings announced as secrets, 0 for harmless forms, null for the rest."""
-    return F.when(F.col("finding").rlike(HARMLESS), 0).when(F.col("before").rlike(ANNOUNCED), 1)
+    """1 for findings announced as secrets, 0 for harmless forms, null for the rest.
+
+    An assigned value is a secret in any form; keys can look like paths or numbers.
+    """
+    before = F.col("before")
+    return (F.when(before.rlike(f"(?iU){ASSIGNED}{OPENING}"), 1).when(F.col("finding").rlike(HARMLESS), 0)
+            .when(before.rlike(f"(?iU){ANNOUNCED}"), 1))
 
 
 def describe(before: list[str], value: list[str], after: list[str], words: set[str]) -> np.ndarray:
@@ -112,8 +152,21 @@ def vote(tree: list, inputs: np.ndarray) -> np.ndarray:
     return out
 
 
-def train(labelled: DataFrame, most: int = LABELLED_FINDINGS) -> tuple[list, set[str]]:
-    """Forest and word list from findings with a ``label`` (1: a secret); rows without one are left out.
+def is_assigned(before: list[str]) -> np.ndarray:
+    return np.array([ASSIGNED_TO.search(x) is not None for x in before], bool)
+
+
+def scores(before: list[str], value: list[str], after: list[str], model: tuple[list, list, set[str]]) -> np.ndarray:
+    """The share of trees that take each finding for a secret."""
+    forest, for_assigned, words = model
+    inputs, assigned, out = describe(before, value, after, words), is_assigned(before), np.empty(len(before))
+    for trees, rows in ((forest, ~assigned), (for_assigned, assigned)):
+        out[rows] = np.mean([vote(t, inputs[rows]) for t in trees], axis=0)
+    return out
+
+
+def train(labelled: DataFrame, most: int = LABELLED_FINDINGS) -> tuple[list, list, set[str]]:
+    """Forest, forest for assigned values, and word list from findings with a ``label`` (1: a secret); rows without one are left out.
 
     At most ``most`` findings of each label are used.
     """
@@ -125,22 +178,25 @@ def train(labelled: DataFrame, most: int = LABELLED_FINDINGS) -> tuple[list, set
     words = Counter(w for r in rows for w in re.findall(r"[^\W\d_]{3,}", f"{r[0][r[0].find(' '):]}{r[2][:r[2].rfind(' ')]}".lower()))
     known = {w for w, n in words.most_common(20_000) if n > 1}
     if not rows:
-        return [[0.0]], known
+        return [[0.0]], [[0.0]], known
     inputs = describe([r[0] for r in rows], [r[1] for r in rows], [r[2] for r in rows], known)
     labels, draw = np.array([r[3] for r in rows], float), np.random.default_rng(11)
-    picks = [draw.integers(0, len(labels), len(labels)) for _ in range(TREES)]
-    return [grow(inputs[p], labels[p], draw) for p in picks], known
+
+    def forest(inputs: np.ndarray, labels: np.ndarray) -> list:
+        picks = [draw.integers(0, len(labels), len(labels)) for _ in range(TREES)]
+        return [grow(inputs[p], labels[p], draw) for p in picks]
+
+    general, own = forest(inputs, labels), is_assigned([r[0] for r in rows])
+    return general, forest(inputs[own], labels[own]) if own.any() else general, known
 
 
-def judge(found: DataFrame, model: tuple[list, set[str]]) -> DataFrame:
+def judge(found: DataFrame, model: tuple[list, list, set[str]]) -> DataFrame:
     """Add ``score``, the share of trees that take the finding for a secret."""
     sent = found.sparkSession.sparkContext.broadcast(model)
 
     def make(batch: pa.RecordBatch) -> list:
-        forest, words = sent.value
         columns = {name: batch.column(k) for k, name in enumerate(batch.schema.names)}
-        inputs = describe(*(columns[c].to_pylist() for c in ("before", "finding", "after")), words)
-        return [pa.array(np.mean([vote(t, inputs) for t in forest], axis=0), pa.float64())]
+        return [pa.array(scores(*(columns[c].to_pylist() for c in ("before", "finding", "after")), sent.value), pa.float64())]
 
     return with_columns(found, "score double", make)
 
@@ -153,24 +209,17 @@ def secret_findings(spark: SparkSession, base_dir: str) -> DataFrame:
                                       (F.col("score") >= SECRET_FROM).alias("is_secret"))
 
 
-def masked(docs: DataFrame, model: tuple[list, set[str]], text: str = "text") -> DataFrame:
+def masked(docs: DataFrame, model: tuple[list, list, set[str]], text: str = "text") -> DataFrame:
     """The rows of ``docs`` with every secret replaced by ``MASK``; nothing else changes."""
     sent = docs.sparkSession.sparkContext.broadcast(model)
     name = unused(docs, "masked")
 
     def make(batch: pa.RecordBatch) -> list:
-        forest, words = sent.value
-        texts, spots = batch.column(text).to_pylist(), []
-        for k, own in enumerate(texts):
-            for m in CANDIDATE.finditer(own or ""):
-                value = m[0].strip(".:=-")
-                if len(value) >= SHORTEST:
-                    start = m.start() + m[0].index(value)
-                    spots.append((k, start, start + len(value)))
+        texts = batch.column(text).to_pylist()
+        spots = [(k, a, b) for k, own in enumerate(texts) for a, b in candidates(own or "")]
         if spots:
-            inputs = describe([texts[k][max(0, a - 24):a] for k, a, _ in spots], [texts[k][a:b] for k, a, b in spots],
-                              [texts[k][b:b + 24] for k, _, b in spots], words)
-            secret = np.mean([vote(t, inputs) for t in forest], axis=0) >= SECRET_FROM
+            secret = scores([texts[k][max(0, a - BESIDE):a] for k, a, _ in spots], [texts[k][a:b] for k, a, b in spots],
+                            [texts[k][b:b + BESIDE] for k, _, b in spots], sent.value) >= SECRET_FROM
             for (k, a, b), yes in reversed(list(zip(spots, secret))):
                 if yes:
                     texts[k] = texts[k][:a] + MASK + texts[k][b:]

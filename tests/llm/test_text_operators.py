@@ -215,6 +215,20 @@ def test_secrets_are_masked_and_numbers_stay(spark):
             assert r.text == dict([*rows, (1000, None)])[r.doc_id]
 
 
+def test_assigned_secrets_of_any_form_are_masked(spark):
+    # made-up credentials
+    short = [('password = "Summer2024"', 'password = "[secret]"'), ("Password: swordfish, then", "Password: [secret], then"),
+             ('{"pwd":"$a b\\"c!","user":"joe"}', '{"pwd":"[secret]","user":"joe"}'), ("/login?token=abc&user=joe", "/login?token=[secret]&user=joe"),
+             ("secret = wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY", "secret = [secret]"), ("secret token = 1234", "secret token = [secret]"),
+             ('password = "" and more', 'password = "" and more'), ("the secret garden of the secretary", "the secret garden of the secretary")]
+    keys = [f'some words token = "{hashlib.sha1(str(i).encode()).hexdigest()}" or see the docs/v1.2/page12345' for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate([x for x, _ in short] + keys)), "doc_id long, text string")
+    model = secret_scan.train(secret_scan.findings(docs).withColumn("label", secret_scan.marked()))
+    got = {r.doc_id: r.text for r in secret_scan.masked(docs, model).collect()}
+    assert [got[i] for i in range(len(short))] == [x for _, x in short]
+    assert all(got[i] == 'some words token = "[secret]" or see the docs/v1.2/page12345' for i in range(len(short), len(got)))
+
+
 def test_audit_finds_changed_records(spark):
     pages = [(i, f"http://h/{i}", f"<p>{i}</p>" * (i * 40)) for i in range(60)]
 
