@@ -30,7 +30,7 @@ CLASSES = {"capitals": "A-Z", "digits": "0-9", "marks": r".,;:!?'\"()\-", "symbo
 BLANKS = " \t\n\x0b\f\r"
 #: Least words for a verdict by distance; shorter texts fail the rule on length.
 LEAST_WORDS = 50
-#: A reference is made of the languages with the most words, so many at most.
+#: Texts are compared with so many languages in one pass; further ones take further passes over the counts.
 LANGUAGES = 16
 #: Largest sum of both distances for a very long text; SLACK / sqrt(words) is added.
 LARGEST_DISTANCE = 0.36
@@ -92,8 +92,7 @@ def references(measured: DataFrame, lang: str = "lang") -> list[tuple[list[float
     """Character and word histograms of each language, as shares."""
     sums = [F.sum(F.col(c)[i]).alias(f"{c}_{i}") for c, n in (("characters", len(CLASSES) + 1), ("kinds", len(COMMON_WORDS) + 1))
             for i in range(n)]
-    rows = (measured.where((F.col("n_words") >= LEAST_WORDS) & F.col(lang).isNotNull()).groupBy(lang)
-            .agg(F.sum("n_words").alias("size"), *sums).orderBy(F.desc("size"), lang).limit(LANGUAGES).collect())
+    rows = (measured.where((F.col("n_words") >= LEAST_WORDS) & F.col(lang).isNotNull()).groupBy(lang).agg(*sums).collect())
     out = []
     for row in rows:
         parts = [[row[f"{c}_{i}"] for i in range(n)] for c, n in (("characters", len(CLASSES) + 1), ("kinds", len(COMMON_WORDS) + 1))]
@@ -120,10 +119,13 @@ def judge(measured: DataFrame, reference: list[tuple[list[float], list[float]]])
     Without any reference, only the rules on length and repetition decide.
     """
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    pairs = F.array(*[F.struct(distance(F.col("characters"), a).alias("characters"), distance(F.col("kinds"), b).alias("kinds"))
-                      for a, b in reference or [([0.0] * (len(CLASSES) + 1), [0.0] * (len(COMMON_WORDS) + 1))]])
-    nearest = F.array_min(F.transform(pairs, lambda p: F.struct((p["characters"] + p["kinds"]).alias("sum"), p["characters"], p["kinds"])))
-    found = measured.withColumn("nearest", nearest)
+    found, some = measured, reference or [([0.0] * (len(CLASSES) + 1), [0.0] * (len(COMMON_WORDS) + 1))]
+    for at in range(0, len(some), LANGUAGES):
+        pairs = F.array(*[F.struct(distance(F.col("characters"), a).alias("characters"), distance(F.col("kinds"), b).alias("kinds"))
+                          for a, b in some[at:at + LANGUAGES]])
+        nearest = F.array_min(F.transform(pairs, lambda p: F.struct((p["characters"] + p["kinds"]).alias("sum"), p["characters"], p["kinds"])))
+        # stored between passes, so that the plan doesn't grow with the number of languages
+        found = stored(found, "nearest").withColumn("nearest", F.least("nearest", nearest)) if at else found.withColumn("nearest", nearest)
     bound = LARGEST_DISTANCE + SLACK / F.sqrt(F.greatest(F.lit(1), F.col("n_words")))
     fits = F.col("nearest.sum") <= bound if reference else F.lit(True)
     return found.withColumns({"base_failed": failed, "kept": ~failed & fits, "character_distance": F.col("nearest.characters"),

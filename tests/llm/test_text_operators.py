@@ -200,6 +200,17 @@ def test_quality_counts(spark, docs):
         assert (r.n_words, r.word_chars, r.n_dup_lines, r.n_repeat_words) == (len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(hit))
 
 
+def test_small_languages_have_references_too(spark, monkeypatch):
+    monkeypatch.setattr(divergence, "LANGUAGES", 2)
+
+    def text(i, n):
+        return " ".join("".join(chr(97 + int(d)) for d in str(10**6 + 1000 * i + k)) for k in range(n))
+
+    rows = [(i, f"l{i:02}", text(i, 80)) for i in range(3)] + [(99, "small", text(99, 60).upper())]
+    got = divergence.quality(spark.createDataFrame(rows, "doc_id long, lang string, text string")).collect()
+    assert len(got) == len(rows) and all(r.kept and r.character_distance < 0.01 for r in got)
+
+
 def test_secrets_are_masked_and_numbers_stay(spark):
     # made-up credentials
     draw = random.Random(3)
