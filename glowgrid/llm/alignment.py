@@ -6,9 +6,9 @@ a group ends; tokens that share bytes are linked.  How often two ids are linked
 in the whole corpus tells how well they stand for each other.
 
 Equal texts are grouped first, by their full text, and each different text is
-encoded and aligned once; its links count as often as the text occurs.  Neither
-vocabulary joins a blank to what stands before it, so texts are encoded and
-aligned in parts that begin with a blank, and frequent parts come from a cache.
+encoded and aligned once; its links count as often as the text occurs.  Many
+texts are aligned together: between two neighbouring token ends of either
+vocabulary lies exactly one pair of linked tokens.
 
 Links are scored where the texts lie, with the counts of the most frequent pairs
 at hand (at most ``HEAD_PAIRS`` of them); the rare rest goes through a join.
@@ -21,98 +21,112 @@ count each; other columns than key and text are ignored.
 from __future__ import annotations
 
 import os
-import re
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from glowgrid.llm.byte_pairs import BYTE_LETTERS, SPACE, vocabulary_text
-from glowgrid.llm.tables import stored, with_columns
-from glowgrid.llm.text import pieces
+from glowgrid.llm.byte_pairs import BytePairs, vocabulary_text
+from glowgrid.llm.tables import prepare, stored, with_columns
+from glowgrid.llm.text import IdCache, pieces
 from glowgrid.sources.tables import table
 
-#: Blanks that begin a new part of a text.
-CUT = re.compile(f"(?<=[^{SPACE}]) ")
-BLANK = "▁"
-#: Estimated bytes of aligned parts that a worker keeps.
-CACHE_BYTES = 200 << 20
+BLANK = "\u2581"
 HEAD_PAIRS = 1 << 20
 B_BITS = 32
+#: Bytes of text that are aligned together, and words whose A ids a worker keeps.
+ALIGNED_BYTES = 1 << 19
+CACHED_WORDS = 400_000
+
+
+def _pick(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places of some stretches, one stretch after the other."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
 
 
 class Aligner:
-    """Both vocabularies with the alignments of parts seen before."""
+    """Both vocabularies: how they encode texts, and the bytes of every token."""
 
     def __init__(self, a_content: str, b_content: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        self.a = Tokenizer.from_str(a_content)
-        self.a.encode_special_tokens = True
-        self.a.no_truncation()
-        self.a.no_padding()
-        letters = {letter: byte for byte, letter in BYTE_LETTERS.items()}
-        self.a_bytes = {k: bytes(letters[c] for c in token) for token, k in self.a.get_vocab(with_added_tokens=False).items()
-                        if all(c in letters for c in token)}
+
+        self.a = BytePairs(a_content)
+        self.a.special, self.a.split = {}, None  # their strings are plain text here
+        self.a.words = IdCache(CACHED_WORDS)
         self.b = SentencePieceProcessor(model_proto=b_content)
         names = [self.b.id_to_piece(k) for k in range(self.b.get_piece_size())]
-        self.b_bytes = [bytes([int(name[3:5], 16)]) if self.b.is_byte(k) else name.replace(BLANK, " ").encode()
-                        for k, name in enumerate(names)]
-        self.blank = self.b.piece_to_id(BLANK)
-        self.known: dict[str, tuple[str, bytes, int] | None] = {}
-        self.held = 0
-
-    def learn(self, parts: set[str]) -> None:
-        """Align new parts, each with the blank that was cut off before it."""
-        if self.held > CACHE_BYTES:
-            self.known, self.held = {}, 0
-        new = list(parts - self.known.keys())
-        firsts = self.a.encode_batch([" " + p for p in new], add_special_tokens=False)
-        seconds = self.b.encode(new, num_threads=1) if new else []
-        for part, a, b in zip(new, firsts, seconds):
-            self.known[part] = self.align(" " + part, a.ids, b or [self.blank])
-            self.held += 400 + 30 * len(part)
-
-    def align(self, text: str, a: list[int], b: list[int]) -> tuple[str, bytes, int] | None:
-        """Groups as text, linked pairs, and how many A tokens there are; None if the tokens don't give the text back."""
-        own = text.encode()
-        if b"".join(map(self.a_bytes.__getitem__, a)) != own or b"".join(map(self.b_bytes.__getitem__, b)) != own:
-            return None
-        groups, links = [], []
-        i = j = first_a = first_b = 0
-        end_a, end_b = len(self.a_bytes[a[0]]), len(self.b_bytes[b[0]])
-        while True:
-            links.append(a[i] << B_BITS | b[j])
-            step_a, step_b = end_a <= end_b, end_b <= end_a
-            if step_a and step_b:
-                groups.append(f"{','.join(map(str, a[first_a:i + 1]))}|{','.join(map(str, b[first_b:j + 1]))}")
-                first_a, first_b = i + 1, j + 1
-                if first_a == len(a):
-                    return ";".join(groups), np.array(links, "<i8").tobytes(), len(a)
-            if step_a:
-                i += 1
-                end_a += len(self.a_bytes[a[i]])
-            if step_b:
-                j += 1
-                end_b += len(self.b_bytes[b[j]])
-
-    def texts(self, texts: list[str]) -> list[tuple[str, bytes, int]]:
-        """Like :meth:`align` for whole texts; empty ones and those that aren't given back have nothing."""
-        parts = [CUT.split(text) if text else [] for text in texts]
-        self.learn(set(chain.from_iterable(parts)))
-        out = []
-        for own in parts:
-            found = list(map(self.known.__getitem__, own))
-            if not found or None in found:
-                out.append(("", b"", 0))
-            else:
-                groups, links, sizes = zip(*found)
-                out.append((";".join(groups), b"".join(links), sum(sizes)))
-        return out
+        tokens = [bytes([int(name[3:5], 16)]) if self.b.is_byte(k) else name.replace(BLANK, " ").encode() for k, name in enumerate(names)]
+        self.b_ends = np.cumsum([0] + [len(t) for t in tokens])
+        self.b_bytes = np.frombuffer(b"".join(tokens), np.uint8)
+        most = max(len(self.a.ends), len(tokens))
+        self.digits = np.char.str_len(np.arange(most).astype("S"))
+        self.decimal = np.arange(most).astype("S8").view(np.uint8).reshape(most, 8)
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray):
+        """Tokens of both vocabularies, how many of them each text has, and each text's bytes; nothing for texts not given back."""
+        lead, bounds = np.insert(data, offsets[:-1], 32), offsets + np.arange(len(offsets))
+        raw, cuts = data.tobytes(), offsets.tolist()
+        firsts = self.a.encode_plain(lead, bounds)
+        seconds = self.b.encode([raw[a:b].decode() for a, b in zip(cuts[:-1], cuts[1:])], num_threads=1)
+        a, n_a = np.frombuffer(b"".join(firsts), "<u4").astype(np.int64), np.array([len(x) // 4 for x in firsts], np.int64)
+        n_b = np.array([len(x) for x in seconds], np.int64)
+        b, size = np.fromiter(chain.from_iterable(seconds), np.int64, n_b.sum()), np.diff(bounds)
+        good = size > 1
+        for ids, n, ends in ((a, n_a, self.a.ends), (b, n_b, self.b_ends)):
+            done = np.concatenate([[0], np.cumsum(ends[ids + 1] - ends[ids])])
+            good &= np.diff(done[np.concatenate([[0], np.cumsum(n)])]) == size
+        for _ in range(2):  # first by length alone, then byte by byte
+            a, b, lead = a[np.repeat(good, n_a)], b[np.repeat(good, n_b)], lead[np.repeat(good, size)]
+            n_a, n_b, size = n_a * good, n_b * good, size * good
+            wrong = np.zeros(len(lead), bool)
+            for ids, ends, spelled in ((a, self.a.ends, self.a.bytes), (b, self.b_ends, self.b_bytes)):
+                wrong |= spelled[_pick(ends[ids], ends[ids + 1] - ends[ids])] != lead
+            good = np.ones(len(size), bool)
+            good[np.searchsorted(np.cumsum(size), np.flatnonzero(wrong), "right")] = False
+            if good.all():
+                break
+        return a, b, n_a, n_b, size
+
+    def align(self, data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
+        """Groups as text, linked pairs, and the numbers of A tokens, B tokens and groups of each text."""
+        a, b, n_a, n_b, size = self.encode(data, offsets)
+        ends_a = np.cumsum(self.a.ends[a + 1] - self.a.ends[a])
+        ends_b = np.cumsum(self.b_ends[b + 1] - self.b_ends[b])
+        at_a, at_b = np.zeros(size.sum() + 1, bool), np.zeros(size.sum() + 1, bool)
+        at_a[ends_a] = at_b[ends_b] = True
+        ends = np.flatnonzero(at_a | at_b)
+        links = a[np.cumsum(at_a[ends]) - at_a[ends]] << B_BITS | b[np.cumsum(at_b[ends]) - at_b[ends]]
+        texts = np.concatenate([[0], np.cumsum(size)])
+        link_cuts = np.searchsorted(ends, texts, "right")
+
+        last_a, last_b = at_b[ends_a], at_a[ends_b]  # the last tokens of their groups
+        done_a, done_b = np.append(0, np.flatnonzero(last_a) + 1), np.append(0, np.flatnonzero(last_b) + 1)
+        group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
+        place_a = np.arange(len(a)) + done_b[group_a]
+        place_b = np.arange(len(b)) + done_a[1:][group_b]
+        ids, signs = np.empty(len(a) + len(b), np.int64), np.empty(len(a) + len(b), np.uint8)
+        ids[place_a], ids[place_b] = a, b
+        signs[place_a], signs[place_b] = np.where(last_a, ord("|"), ord(",")), np.where(last_b, ord(";"), ord(","))
+        width = self.digits[ids] + 1
+        text = self.decimal.ravel()[_pick(ids * 8, width)]
+        stops = np.cumsum(width)
+        text[stops - 1] = signs
+        cuts = np.concatenate([[0], np.cumsum(n_a + n_b)])
+        full = cuts[1:] > cuts[:-1]
+        keep = np.ones(len(text), bool)
+        keep[stops[cuts[1:][full] - 1] - 1] = False  # no sign behind a text's last group
+        string_cuts = np.append(0, stops)[cuts] - np.append(0, np.cumsum(full))
+
+        def column(kind, cuts, values):
+            return pa.Array.from_buffers(kind, len(size), [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(values)])
+
+        groups = np.searchsorted(ends_a[last_a], texts, "right")
+        return [column(pa.string(), string_cuts, text[keep]), column(pa.binary(), link_cuts * 8, links),
+                pa.array(n_a), pa.array(n_b), pa.array(np.diff(groups))]
 
 
 _loaded: dict[int, Aligner] = {}
@@ -133,23 +147,31 @@ def align(texts: DataFrame, a_content: str, b_content: bytes, text: str = "text"
     ``groups`` are A ids and B ids of each group, as in ``"7,8|9;1|2,3"``;
     ``links`` are the linked pairs as 64-bit integers, the A id in the upper half.
     """
-    sent = texts.sparkSession.sparkContext.broadcast((a_content, b_content))
-
-    def make(batch: pa.RecordBatch) -> list:
-        aligner, found = _aligner(sent.value), []
-        for data, offsets in pieces(batch.column(text)):
-            raw, cuts = data.tobytes(), offsets.tolist()
-            found += aligner.texts([raw[a:b].decode() for a, b in zip(cuts[:-1], cuts[1:])])
-        groups, links, sizes = zip(*found) if found else ((), (), ())
-        return [pa.array(groups, pa.string()), pa.array(links, pa.binary()), pa.array(sizes, pa.int64())]
+    spark = texts.sparkSession
+    prepare(spark)
+    sent = spark.sparkContext.broadcast((a_content, b_content))
+    kept = [c for c in texts.columns if c != text]
+    schema = T.StructType([texts.schema[c] for c in kept] + T.StructType.fromDDL(
+        "groups string, links binary, n_a long, n_b long, n_groups long").fields)
+
+    def run(batches):
+        for batch in batches:
+            row = 0
+            for data, offsets in pieces(batch.column(text), ALIGNED_BYTES):  # one piece at a time: its alignment is several times as large
+                own = batch.slice(row, len(offsets) - 1)
+                row += len(own)
+                yield pa.RecordBatch.from_arrays([own.column(c) for c in kept] + _aligner(sent.value).align(data, offsets),
+                                                 names=[f.name for f in schema])
 
-    return with_columns(texts, "groups string, links binary, n_a long", make, drop=(text,))
+    return texts.mapInArrow(run, schema)
 
 
 def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All links of a batch in one array, and where each text's links end."""
-    sizes = np.array([len(x) // 8 for x in column.to_pylist()], np.int64)
-    return np.frombuffer(b"".join(column.to_pylist()), "<i8"), np.concatenate([[0], np.cumsum(sizes)])
+    column = column.cast(pa.large_binary())
+    ends = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
+    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]] if len(column) else np.zeros(0, np.uint8)
+    return data.view("<i8"), (ends - ends[0]) // 8 if len(column) else np.zeros(1, np.int64)
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:
@@ -220,11 +242,9 @@ def alignments(docs: DataFrame, a_content: str, b_content: bytes, key: str = "do
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     texts = docs.where("text != ''").groupBy("text").agg(F.count("*").alias("copies")).withColumn("digest", digest)
     aligned = align(texts, a_content, b_content)
-    n_groups = F.when(F.col("n_a") > 0, F.regexp_count("groups", F.lit(";")) + 1).otherwise(0).cast("long")
-    signs = F.regexp_count("groups", F.lit(","))
     aligned = stored(aligned.select(
-        "digest", "copies", "links", "n_a", (signs + 2 * n_groups - F.col("n_a")).cast("long").alias("n_b"),
-        n_groups.alias("n_groups"), F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("").alias("groups_sha256")), "aligned")
+        "digest", "copies", "links", "n_a", "n_b", "n_groups",
+        F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("").alias("groups_sha256")), "aligned")
     scored = link_scores(aligned, pair_counts(aligned), "digest", most)
     numbers = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
     return docs.select("key", digest.alias("digest")).join(scored, "digest", "left").select(

@@ -27,14 +27,14 @@ ALPHANUMERIC = np.zeros(256, dtype=bool)
 ALPHANUMERIC[48:58] = ALPHANUMERIC[97:123] = ALPHANUMERIC[128:] = True
 
 
-def pieces(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """UTF-8 bytes and row offsets of consecutive rows; null counts as empty."""
+def pieces(column: pa.Array, most: int = PIECE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """UTF-8 bytes and row offsets of consecutive rows, of about ``most`` bytes; null counts as empty."""
     column = pc.fill_null(column.cast(pa.large_string()), "")
     ends = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset:column.offset + len(column) + 1]
     data = np.frombuffer(column.buffers()[2] or b"", dtype=np.uint8)
     row = 0
     while row < len(column):
-        stop = max(row + 1, int(np.searchsorted(ends, ends[row] + PIECE_BYTES, "right")) - 1)
+        stop = max(row + 1, int(np.searchsorted(ends, ends[row] + most, "right")) - 1)
         yield data[ends[row]:ends[stop]], ends[row:stop + 1] - ends[row]
         row = stop
 

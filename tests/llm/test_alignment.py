@@ -4,11 +4,14 @@ import hashlib
 import os
 import random
 from collections import Counter
+from itertools import accumulate
 
 import pytest
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from glowgrid.llm import alignment
-from glowgrid.llm.byte_pairs import vocabulary_text
+from glowgrid.llm.byte_pairs import BYTE_LETTERS, vocabulary_text
 
 
 @pytest.fixture(scope="module")
@@ -19,21 +22,25 @@ def vocabularies():
 
 def plain(texts, vocabularies):
     """Expected rows: both tokenizers over each whole text, every pair of tokens compared."""
-    both = alignment.Aligner(*vocabularies)
+    first = Tokenizer.from_str(vocabularies[0])
+    first.encode_special_tokens = True
+    second = SentencePieceProcessor(model_proto=vocabularies[1])
+    letters = {letter: byte for byte, letter in BYTE_LETTERS.items()}
+
+    def bytes_of(token):
+        return bytes([int(token[3:5], 16)]) if token.startswith("<0x") and len(token) == 6 else token.replace("\u2581", " ").encode()
+
     rows, pairs = [], Counter()
     for text in texts:
-        a = both.a.encode(" " + text, add_special_tokens=False).ids if text else []
-        b = both.b.encode(text) if text else []
+        a = first.encode(" " + text, add_special_tokens=False) if text else None
+        tokens = [[(k, bytes(letters[c] for c in t)) for k, t in zip(a.ids, a.tokens)] if text else [],
+                  [(k, bytes_of(second.id_to_piece(k))) for k in second.encode(text)]]
+        if any(b"".join(t for _, t in own) != (" " + text).encode() for own in tokens):
+            tokens = [[], []]
         spans = []
-        for ids, size in ((a, both.a_bytes), (b, both.b_bytes)):
-            at, own = 0, []
-            for k in ids:
-                own.append((at, at + len(size[k]), k))
-                at += len(size[k])
-            spans.append(own)
-        whole = (" " + text).encode() if text else b""
-        if b"".join(both.a_bytes[k] for k in a) != whole or b"".join(both.b_bytes[k] for k in b) != whole:
-            spans = [[], []]
+        for own in tokens:
+            ends = [*accumulate(len(t) for _, t in own)]
+            spans.append([(end - len(t), end, k) for end, (k, t) in zip(ends, own)])
         links = [(x[2], y[2]) for x in spans[0] for y in spans[1] if x[0] < y[1] and y[0] < x[1]]
         ends = sorted({x[1] for x in spans[0]} & {y[1] for y in spans[1]})
         groups = []
