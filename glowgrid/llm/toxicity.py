@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glowgrid.llm.tables import unused, with_columns
+from glowgrid.llm.tables import prepare, unused, with_columns
 from glowgrid.llm.text import ALPHANUMERIC, Words, distinct, joined, mix, pieces
 from glowgrid.sources.tables import table
 
@@ -78,17 +78,26 @@ def train(labelled: DataFrame, text: str = "text", label: str = "label", key: st
                                                          F.xxhash64(key).alias("turn"))
     sample = rows.orderBy("turn", "text", "label").limit(most)
 
-    def places(batch: pa.RecordBatch) -> list:
-        out = []
-        for data, offsets in pieces(batch.column("text")):
-            owner, place = features(data, offsets)
-            both = distinct(owner << FEATURE_BITS | place)
-            cuts = np.searchsorted(both >> FEATURE_BITS, np.arange(1, len(offsets) - 1))
-            out += [x.astype(np.int32).tobytes() for x in np.split(both & (1 << FEATURE_BITS) - 1, cuts)]
-        return [pa.array(out, pa.binary())]
-
-    found = with_columns(sample, "places binary", places, drop=("text", "turn"))
-    return fit([(np.frombuffer(r.places, np.int32).astype(np.int64), r.label) for r in found.toLocalIterator()])
+    def learn(batches):  # the sample is one partition, in its order
+        examples = []
+        for batch in batches:
+            labels, done = batch.column("label").to_pylist(), 0
+            for data, offsets in pieces(batch.column("text")):
+                owner, place = features(data, offsets)
+                both = distinct(owner << FEATURE_BITS | place)
+                cuts = np.searchsorted(both >> FEATURE_BITS, np.arange(1, len(offsets) - 1))
+                own = np.split((both & (1 << FEATURE_BITS) - 1).astype(np.int32), cuts)
+                examples += zip(own, labels[done:done + len(own)])
+                done += len(own)
+        at, weight, bias = fit(examples)
+        yield pa.RecordBatch.from_arrays([pa.array([at.astype("<i8").tobytes()]), pa.array([weight.astype("<f4").tobytes()]),
+                                          pa.array([bias])], names=["places", "weights", "bias"])
+
+    prepare(labelled.sparkSession)
+    found = sample.select("text", "label").coalesce(1).mapInArrow(learn, "places binary, weights binary, bias double").collect()
+    if not found:  # an empty table has no partition
+        return fit([])
+    return np.frombuffer(found[0].places, "<i8"), np.frombuffer(found[0].weights, "<f4"), found[0].bias
 
 
 def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float], text: str = "text", name: str = "score") -> DataFrame:
