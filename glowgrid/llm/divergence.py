@@ -30,6 +30,8 @@ CLASSES = {"capitals": "A-Z", "digits": "0-9", "marks": r".,;:!?'\"()\-", "symbo
 BLANKS = " \t\n\x0b\f\r"
 #: Least words for a verdict by distance; shorter texts fail the rule on length.
 LEAST_WORDS = 50
+#: A language has a reference from so many texts on; fewer could be junk under a tag of its own.
+LEAST_TEXTS = 20
 #: Texts are compared with so many languages in one pass; further ones take further passes over the counts.
 LANGUAGES = 16
 #: Largest sum of both distances for a very long text; SLACK / sqrt(words) is added.
@@ -89,10 +91,11 @@ def measures(docs: DataFrame) -> DataFrame:
 
 
 def references(measured: DataFrame, lang: str = "lang") -> list[tuple[list[float], list[float]]]:
-    """Character and word histograms of each language, as shares."""
+    """Character and word histograms, as shares, of each language with ``LEAST_TEXTS`` texts or more."""
     sums = [F.sum(F.col(c)[i]).alias(f"{c}_{i}") for c, n in (("characters", len(CLASSES) + 1), ("kinds", len(COMMON_WORDS) + 1))
             for i in range(n)]
-    rows = (measured.where((F.col("n_words") >= LEAST_WORDS) & F.col(lang).isNotNull()).groupBy(lang).agg(*sums).collect())
+    rows = (measured.where((F.col("n_words") >= LEAST_WORDS) & F.col(lang).isNotNull()).groupBy(lang)
+            .agg(F.count("*").alias("texts"), *sums).where(F.col("texts") >= LEAST_TEXTS).collect())
     out = []
     for row in rows:
         parts = [[row[f"{c}_{i}"] for i in range(n)] for c, n in (("characters", len(CLASSES) + 1), ("kinds", len(COMMON_WORDS) + 1))]

@@ -29,7 +29,7 @@ FIELDS = "file string, number int, start long, length long, record string, diges
 def write_archive(pages: DataFrame, page: str = "html") -> str:
     """Write ``page_id``, ``url`` and the page itself as response records; returns the new folder.
 
-    Records are in the order of the rows, in files of at most ``FILE_PAGES``
+    Records are in the order of the rows, in packed files of at most ``FILE_PAGES``
     records.  Null pages have an empty body.
     """
     body = F.coalesce(page, F.lit(""))
@@ -38,7 +38,7 @@ def write_archive(pages: DataFrame, page: str = "html") -> str:
         F.lit(">\r\nWARC-Target-URI: "), F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", ""),
         F.lit("\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.octet_length(body).cast("string"), F.lit("\r\n\r\n"), body)
     path = f"{checkpoint_dir(pages.sparkSession).rstrip('/')}/archive-{uuid.uuid4().hex}"
-    pages.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", FILE_PAGES).text(path)
+    pages.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", FILE_PAGES).text(path, compression="gzip")
     return path
 
 
@@ -59,14 +59,24 @@ def records(data: bytes):
 
 
 def read_archive(files: DataFrame) -> DataFrame:
-    """Every record of the given files (``path``, ``content``): file, number, start, length, id and SHA-256 digest."""
+    """Every record of the given files (``path``, ``content``): file, number, start, length, id and SHA-256 digest.
+
+    Places and digests are those of the unpacked records.
+    """
+    import gzip
     import hashlib
+    import zlib
 
     prepare(files.sparkSession)
 
     def parse(batches):
         for batch in batches:
             for path, content in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if (content or b"").startswith(b"\x1f\x8b"):
+                    try:
+                        content = gzip.decompress(content)
+                    except (OSError, EOFError, zlib.error):
+                        pass  # damaged as a whole: it counts as one record that differs
                 own = [(path.rsplit("/", 1)[-1], k, a, n, name, hashlib.sha256(content[a:a + n]).hexdigest())
                        for k, (a, n, name) in enumerate(records(content or b""))]
                 kinds = [pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.string(), pa.string()]

@@ -8,8 +8,8 @@ beside them.  It learns from labelled findings; where nobody has labelled any,
 :func:`marked` labels those that their form or the words beside them give away,
 and the forest carries that over to the rest.  Assigned values have trees of
 their own: short or plain ones look like ordinary words in all other respects.
-Without labels every assigned value counts as a secret, also a harmless one such
-as in ``token = next(tokens)``; labelled findings teach the trees to tell them apart.
+Prose and program code aren't candidates: after "secret:" or "token = " a bare word
+or a call stands for itself, and after "password:" so does the name of a type.
 """
 
 from __future__ import annotations
@@ -46,6 +46,9 @@ ASSIGNING, ANNOUNCING, ASSIGNED_TO = (re.compile(x, re.I) for x in (ASSIGNED, AN
 WORD_PARTS = ("token", "secret", "passw", "pwd", "key", "credential", "bearer")
 #: An assigned value: what stands in quotes, or all up to a blank, a closing tag or the next field.
 VALUE = re.compile(r"""(\\?["'`])((?:(?!\1)(?:\\.|[^\n]))+)\1|\\?["'`]?((?:(?!</|[,;]\\?["']|&\w+=)\S)+)""")
+#: What follows an announcing word and a blank in prose and code: a word, a name or a call; after "password" names of types alone.
+PLAIN = re.compile(r"[^\W\d]+(?:[.\[(].*)?")
+TYPE = re.compile(r"(?:str|string|text|char|varchar|bytes?|int|integer|number|bool|boolean|any|object|optional|none|null|nil|true|false|undefined)(?:[\[(].*)?", re.I)
 #: Forms that are no secrets: numbers, addresses, dates, versions and web or file paths.
 HARMLESS = r"^([0-9.:+/_-]+|[^@]+@[^@]+\.[A-Za-z]+|(?i:https?:)?//.*|www\..*|[A-Za-z_-]+(/[A-Za-z0-9_.-]+)+)$"
 
@@ -61,6 +64,9 @@ def candidates(text: str) -> list[tuple[int, int]]:
             start, end = value.span(2 if value[2] else 3)
             if not value[2]:
                 end = start + len(text[start:end].rstrip(".,;:)]}>\"'`\\"))
+                form = TYPE if m[0].casefold().startswith(("passw", "pwd")) else PLAIN
+                if m[0][-1].isspace() and form.fullmatch(text[start:end]):
+                    continue
             if end > start:
                 assigned.append((start, end))
     spots, at = [], 0

@@ -202,6 +202,7 @@ def test_quality_counts(spark, docs):
 
 def test_small_languages_have_references_too(spark, monkeypatch):
     monkeypatch.setattr(divergence, "LANGUAGES", 2)
+    monkeypatch.setattr(divergence, "LEAST_TEXTS", 1)
 
     def text(i, n):
         return " ".join("".join(chr(97 + int(d)) for d in str(10**6 + 1000 * i + k)) for k in range(n))
@@ -211,6 +212,23 @@ def test_small_languages_have_references_too(spark, monkeypatch):
     assert len(got) == len(rows) and all(r.kept and r.character_distance < 0.01 for r in got)
 
 
+def test_junk_under_a_tag_of_its_own_stays_out(spark):
+    draw = random.Random(8)
+    common = [w for words in (divergence.COMMON_WORDS["en"], ["river", "house", "carried", "morning", "letters"]) for w in words]
+    prose = [(i, "en", " ".join(draw.choices(common, k=120)) + ".") for i in range(60)]
+    junk = [(100 + i, "xx" if i == 0 else "en", " ".join("".join(draw.choices("#*$%&|<>0123456789", k=6)) for _ in range(80))) for i in range(11)]
+    got = {r.doc_id: r.kept for r in divergence.quality(spark.createDataFrame(prose + junk, "doc_id long, lang string, text string")).collect()}
+    assert {k for k, kept in got.items() if kept} == {i for i, _, _ in prose}
+
+
+def test_prose_and_code_are_no_secrets():
+    for text in ("The secret: patience and time.", "def f(token: str) -> None:", "token = next(tokens)", "def login(password: str, key: Optional[str] = None)"):
+        assert secret_scan.candidates(text) == []
+    # made-up credentials
+    for text, value in (("Password: swordfish", "swordfish"), ('token: "abc"', "abc"), ("secret = x9", "x9"), ("?token=abc&b=c", "abc")):
+        assert [text[a:b] for a, b in secret_scan.candidates(text)] == [value]
+
+
 def test_secrets_are_masked_and_numbers_stay(spark):
     # made-up credentials
     draw = random.Random(3)
