@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glowgrid.functions.json import json_object
+from glowgrid.functions.json import described, json_object, keep_written, raw_member, written
 from glowgrid.session import use_utc
 from glowgrid.sources import messages as M
 from glowgrid.sources.tables import table
@@ -72,7 +72,7 @@ def typed_archive(spark: SparkSession, base_dir: str) -> DataFrame:
         "msg_offset",
         *[F.col(f"{n}_text").alias(n) for n in ["reason", "device_id", "type_id", "error_code",
                                                 "longitude", "latitude"]],
-        F.col("values_json").alias("values"),
+        written(F.col("values_json")).alias("values"),
         rendered.alias("timestamp"),
         F.date_format(F.col("dt"), "yyyy-MM-dd").alias("dt"),
         F.col("road_id_text").alias("road_id"))
@@ -144,11 +144,11 @@ def readings_to_json(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def bridge_unwrap(spark: SparkSession, base_dir: str) -> DataFrame:
     """The device message carried in each gateway webhook body."""
-    body = json_object(F.col("v"), "payload string")
+    body = json_object(keep_written(F.col("v")), "payload string")
     df = (M.device_records(_messages(spark, base_dir), M.BRIDGE_TOPIC)
           .withColumn("_b", body)
           .where(F.col("_b.payload").isNotNull())
-          .select("msg_offset", "t", F.col("_b.payload").alias("payload")))
+          .select("msg_offset", "t", written(F.col("_b.payload")).alias("payload")))
     return M.dedup(df)
 
 
@@ -174,17 +174,6 @@ def time_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dynamic_field(spark: SparkSession, base_dir: str, name: str = "road_id") -> DataFrame:
     """Value and runtime JSON type of the top-level member ``name`` of every payload."""
-    field = F.from_json("v", f"`{name}` variant, _corrupt_record string",
-                        {"columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"})
-    df = records(spark, base_dir).where("is_object").withColumn("_f", field.getField(name))
-    kind = F.expr("schema_of_variant(_f)")
-    kind_name = (F.when(F.col("_f").isNull(), F.lit(None).cast("string"))
-                 .when(kind == "VOID", "null")
-                 .when(kind == "STRING", "string")
-                 .when(kind == "BOOLEAN", "boolean")
-                 .when(kind.startswith("OBJECT"), "object")
-                 .when(kind.startswith("ARRAY"), "array")
-                 .when(kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | kind.rlike(r"^DECIMAL\(\d+,0\)$"), "integer")
-                 .otherwise("number"))
-    out = df.select("msg_offset", F.col("_f").cast("string").alias("value"), kind_name.alias("kind"))
-    return M.dedup(out)
+    df = records(spark, base_dir).where("is_object")
+    found = M.parse_once(df.select("msg_offset", "v"), raw_member(F.col("v"), name), "_raw")
+    return M.dedup(M.parse_once(found, described(F.col("_raw")), "_f").select("msg_offset", "_f.value", "_f.kind"))

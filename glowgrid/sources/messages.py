@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from glowgrid.functions.json import JSON_OPTIONS, decimal_or_null, int_or_null, json_object
+from glowgrid.functions.json import JSON_OPTIONS, decimal_or_null, int_or_null, json_object, keep_written, written
 
 DEVICE_TOPIC = "ods_lamp_log"
 BRIDGE_TOPIC = "ods_lamp_bridge"
@@ -77,14 +77,14 @@ def parse_payload(records: DataFrame, payload: str = "v") -> DataFrame:
 
     Added columns: ``is_object`` (payload is a JSON object), the top-level
     members as text (``*_text``), typed ``device_id``, ``road_id``,
-    ``type_id``, ``error_code`` and ``ts_s`` (epoch seconds), ``values_json``,
-    ``test_json``, ``is_reading`` and ``dt`` (UTC date of the record time).
+    ``type_id``, ``error_code`` and ``ts_s`` (epoch seconds), ``values_json`` and
+    ``test_json`` (numbers in them are marked, see ``written``), ``is_reading`` and ``dt`` (UTC date of the record time).
     """
-    df = parse_once(records, json_object(F.col(payload), PAYLOAD_SCHEMA), "_j")
+    df = parse_once(records, json_object(keep_written(F.col(payload)), PAYLOAD_SCHEMA), "_j")
     is_object = F.col("_j").isNotNull()
     cols = {"is_object": F.coalesce(is_object, F.lit(False))}
     for name in TOP_FIELDS:
-        cols[f"{name}_text"] = F.when(is_object, F.col(f"_j.{name}"))
+        cols[f"{name}_text"] = F.when(is_object, written(F.col(f"_j.{name}")))
     df = df.withColumns(cols)
     df = df.withColumns({
         "device_id": F.col("device_id_text"),
@@ -106,7 +106,7 @@ def sensor_values(df: DataFrame, fields: list[str] | None = None, prefix: str =
     fields = fields or VALUE_FIELDS
     vals = F.from_json(F.col("values_json"), VALUES_SCHEMA, JSON_OPTIONS)
     df = df.withColumn("_vals", vals)
-    return df.withColumns({f"{prefix}{f}": F.col(f"_vals.{f}") for f in fields}).drop("_vals")
+    return df.withColumns({f"{prefix}{f}": written(F.col(f"_vals.{f}")) for f in fields}).drop("_vals")
 
 
 def measure_values(df: DataFrame) -> DataFrame:
@@ -117,14 +117,14 @@ def measure_values(df: DataFrame) -> DataFrame:
     """
     vals = F.from_json(F.col("values_json"), VALUES_SCHEMA, JSON_OPTIONS)
     df = df.withColumn("_vals", vals)
-    return df.withColumns({m.lower(): decimal_or_null(F.col(f"_vals.{m}")) for m in MEASURES}).drop("_vals")
+    return df.withColumns({m.lower(): decimal_or_null(written(F.col(f"_vals.{m}"))) for m in MEASURES}).drop("_vals")
 
 
 def test_array(df: DataFrame) -> DataFrame:
     """The payload's ``test`` member as ``array<string>``; null unless an array."""
     arr = F.from_json(F.col("test_json"), T.ArrayType(T.StringType()), JSON_OPTIONS)
     is_array = F.substring(F.ltrim(F.col("test_json")), 1, 1) == "["
-    return df.withColumn("test", F.when(is_array, arr))
+    return df.withColumn("test", F.when(is_array, F.transform(arr, written)))
 
 
 def dedup(df: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from glowgrid.functions.json import json_object
 from glowgrid.functions.text import highlight, split_dropping_trailing, utf16_length
 from glowgrid.operators import jsonwalk as J
 from glowgrid.operators.ordered import Running, ordered_scan
+from glowgrid.plans import ingest
 
 
 def java_hash(s: str) -> int:
@@ -131,3 +132,36 @@ def test_only_a_single_json_object_is_parsed(spark):
     rows = spark.createDataFrame(list(enumerate(texts)), "n int, v string")
     parsed = rows.select("n", json_object(F.col("v"), "a string").isNotNull().alias("ok")).collect()
     assert sorted(r.n for r in parsed if r.ok) == [0, 1, 2]
+
+
+def test_text_behind_an_object_makes_it_dirty(spark):
+    good = ['{"a":"1"}', ' {"a":{"b":[1,2]}} ', '{"a":"}]"}', "{}"]
+    bad = ['{"a":1}]', '{"a":1}] text', '{"a":1}],[', '{"a":1}],[{"a":1}', '{"a":1},{"_end":"x"}', '{"a":1}{"a":1}', "[]", "1", "", None, '{"a":NaN}']
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(good + bad)], "n int, v string")
+    found = {r.n for r in rows.where(json_object(F.col("v"), "a string").isNotNull()).collect()}
+    assert found == set(range(len(good)))
+
+
+def test_numbers_stay_as_written(spark, scratch_dir):
+    """Made-up messages whose numbers a parser would write in another way."""
+    import datetime
+
+    base = '"device_id":"d","road_id":3,"type_id":"1","error_code":0,"timestamp":1772323200'
+    payloads = [
+        '{%s,"longitude":2.50,"reason":"1.50, 2.50 \\\\"3.0\\\\"","values":{"temperature":21.50,"power":"2.50"},"test":[1e2,2,"3.0",null,true,{"a":1.0}],"x":3.0}' % base,
+        '{%s,"longitude":"2.50","values":null,"test":[],"x":1e2}' % base, '{%s,"x":"3.0"}' % base, '{%s,"x":-0}' % base,
+        '{%s,"x":{"b":1.50,"b":"t\\\\n","c":[true,null]}}' % base, '{%s,"x":null}' % base, "{%s}" % base, '{%s,"x":false}' % base, '{"x":1.0}]']
+    at = datetime.datetime(2026, 3, 1)
+    rows = [(i, "ods_lamp_log", 0, "d", v.replace("\\\\", "\\"), at) for i, v in enumerate(payloads)]
+    spark.createDataFrame(rows, "msg_offset long, topic string, kafka_partition int, msg_key string, v string, t timestamp").write.parquet(
+        f"{scratch_dir}/lamp_messages.parquet")
+    fields = {r.msg_offset: (r.value, r.kind) for r in ingest.dynamic_field(spark, scratch_dir, "x").collect()}
+    assert fields == {0: ("3.0", "number"), 1: ("1e2", "number"), 2: ("3.0", "string"), 3: ("-0", "integer"),
+                      4: ('{"b":1.50,"b":"t\\n","c":[true,null]}', "object"), 5: (None, "null"), 6: (None, None), 7: ("false", "boolean")}
+    tests = {r.msg_offset: r.test for r in ingest.json_array_test(spark, scratch_dir).collect()}
+    assert tests[0] == ["1e2", "2", "3.0", None, "true", '{"a":1.0}'] and tests[1] == [] and tests[2] is None
+    detail = {r.msg_offset: r for r in ingest.detail_flatten(spark, scratch_dir).collect()}
+    assert (detail[0].longitude, detail[0].temperature, detail[0].power, detail[0].reason) == ("2.50", "21.50", "2.50", '1.50, 2.50 "3.0"')
+    typed = {r.msg_offset: r for r in ingest.typed_archive(spark, scratch_dir).collect()}
+    assert typed[0]["values"] == '{"temperature":21.50,"power":"2.50"}' and typed[0].longitude == typed[1].longitude == "2.50"
+    assert len(detail) == 8
