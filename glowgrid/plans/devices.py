@@ -9,6 +9,7 @@ from glowgrid.functions.json import decimal_or_null
 from glowgrid.operators import alerts as A
 from glowgrid.operators import dimensions as D
 from glowgrid.operators.census import latest_per_key
+from glowgrid.operators.devices import repair_notices, status_rows
 from glowgrid.operators.joins import range_join
 from glowgrid.operators.ordered import Running, ordered_scan, time_bucket
 from glowgrid.plans import common as P
@@ -18,13 +19,12 @@ ORDER = ["t", "msg_offset"]
 
 
 def device_status_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One current status row per device: the fields of its last reading."""
+    """One current status row per device: the fields of its last reading.
+
+    :func:`glowgrid.streaming.tables.update_status` keeps the same table as readings arrive.
+    """
     rd = P.readings(spark, base_dir, ["msg_offset", "t", "device_id", "road_id", "type_id", "error_code", "ts_s"], once=False)
-    latest = latest_per_key(rd, ["device_id"], ORDER)
-    return latest.select(
-        "device_id", "msg_offset", "road_id", "type_id", "error_code", F.col("ts_s").alias("timestamp"),
-        F.when(F.col("error_code") == 1, "fault").otherwise("normal").alias("status"),
-        F.col("t").alias("updated_at"))
+    return latest_per_key(status_rows(rd), ["device_id"], ["updated_at", "msg_offset"])
 
 
 def device_field_latest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,33 +94,14 @@ def fault_followups(spark: SparkSession, base_dir: str, within_ms: int = 5_000)
     return matches.unionByName(lonely)
 
 
-# Repair message template parts, in order: "Road: <road>, lamp number <device> is faulty, <manager> please go and check".
-NOTICE_ROAD = "道路："
-NOTICE_DEVICE = "，编号为"
-NOTICE_FAULT = "路灯故障，"
-NOTICE_CHECK = "请去检查"
-
-
 def fault_notifications(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Outbox rows: each faulty reading on a road with a valid manager, addressed to that manager."""
-    rd = P.readings(spark, base_dir, ["msg_offset", "device_id", "road_id", "error_code", "ts_s"],
-                    where=(F.col("error_code") == 1) & F.col("ts_s").isNotNull())
+    """Each faulty reading on a road with a valid manager as a message addressed to that manager.
+
+    :func:`glowgrid.streaming.tables.notify_faults` appends the same messages to an outbox, each once.
+    """
+    faults = P.readings(spark, base_dir, ["msg_offset", "dt", "device_id", "road_id", "error_code", "ts_s"], where=F.col("error_code") == 1)
     d = P.dims(spark, base_dir)
-    roads = d["base_road"].select(F.col("id").alias("road_id"), F.col("name").alias("road_name"))
-    faults = rd.join(D.bounded_broadcast(roads), "road_id").withColumn(
-        "fault_time", F.timestamp_seconds("ts_s"))
-    mgr = d["base_management"].select("road_name", F.col("id").alias("manager_id"), F.col("name").alias("manager"),
-                                      "start_time", "end_time")
-    at = F.col("fault_time").cast("timestamp_ntz")
-    cands = faults.join(D.bounded_broadcast(mgr), "road_name").where(
-        (F.col("start_time") <= at) & (at < F.col("end_time")))
-    best = cands.groupBy("msg_offset").agg(F.max_by(
-        F.struct("device_id", "road_name", "manager_id", "manager", "fault_time"),
-        F.struct("start_time", "manager_id")).alias("b")).select("msg_offset", "b.*")
-    body = F.concat(F.lit(NOTICE_ROAD), F.col("road_name"), F.lit(NOTICE_DEVICE), F.col("device_id"),
-                    F.lit(NOTICE_FAULT), F.col("manager"), F.lit(NOTICE_CHECK))
-    return best.where(F.length("manager") > 0).select(
-        "msg_offset", "device_id", "road_name", "manager_id", "manager", "fault_time", body.alias("body"))
+    return repair_notices(faults, d["base_road"], d["base_management"]).drop("dt")
 
 
 def daily_device_sketches(spark: SparkSession, base_dir: str, lg_k: int = 14) -> DataFrame:
