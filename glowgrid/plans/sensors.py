@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from glowgrid.functions.hashing import double_bits, double_hash_code, scaled_hash, string_hash_code
+from glowgrid.functions.registry import event_time_view, register_functions
 from glowgrid.functions.text import split_dropping_trailing, utf16_length
 from glowgrid.operators import alerts as A
 from glowgrid.operators import windows as W
@@ -138,6 +139,21 @@ def weighted_avg(spark: SparkSession, base_dir: str) -> DataFrame:
     return weighted_average(df, "sensor_id", "temperature", "weight")
 
 
+#: Average temperature and id hash per sensor and ten seconds of event time.
+SENSOR_REPORT = """
+SELECT sensor_id, window.end AS window_end, id_hash(sensor_id) AS id_hash, weighted_avg(temperature, 1) AS avg_temp
+FROM sensor_readings
+GROUP BY sensor_id, window(event_time, '10 seconds')
+"""
+
+
+def sql_sensor_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The sensor report as SQL text over a named view, with the library's functions called by name."""
+    register_functions(spark)
+    event_time_view(readings(spark, base_dir), "sensor_readings")
+    return spark.sql(SENSOR_REPORT)
+
+
 def threshold_tagging(spark: SparkSession, base_dir: str, bound: float = 20.0) -> DataFrame:
     """Readings split at ``bound`` into warnings and healthy records, merged into one tagged stream."""
     df = readings(spark, base_dir)

@@ -10,7 +10,8 @@ Each micro-batch (``foreachBatch``) is parsed once and cached, then written to
 * ``topics``                 readings keyed by device under their topic, and census snapshots;
 * ``dwd_device_count``       the census after every reading.
 
-Every table has a ``batch_id`` partition level written with dynamic partition
+The lake table is published in single steps (:mod:`glowgrid.sinks.published`).  Every
+other table has a ``batch_id`` partition level written with dynamic partition
 overwrite, so a batch that is re-run after a failure replaces its own files.
 Records count however late they arrive.  Copies of a log position share their
 record time, so a batch looks for positions seen before in the archive's
@@ -30,6 +31,7 @@ from glowgrid.operators import census as C
 from glowgrid.plans.ingest import detail_rows, route_column
 from glowgrid.session import use_utc
 from glowgrid.sinks.files import _fs, write_batch
+from glowgrid.sinks.published import PublishedTable
 from glowgrid.sources import messages as M
 
 READING_COLUMNS = ["msg_offset", "t", "dt", "road_id", "device_id", "type_id", "error_code"]
@@ -56,6 +58,11 @@ def read_state(spark: SparkSession, out_root: str, days: list, batch_id: int) ->
     return state
 
 
+def lake_table(spark: SparkSession, out_root: str) -> PublishedTable:
+    """The table of healthy readings; it can be compacted and backfilled while the stream goes on."""
+    return PublishedTable(spark, f"{out_root}/dwd_normal_device", ["dt", "road_id"])
+
+
 def process_batch(batch: DataFrame, batch_id: int, out_root: str, bucket_seconds: int = 300) -> None:
     """Write one micro-batch of raw messages to every output (idempotent per batch id)."""
     spark = batch.sparkSession
@@ -74,7 +81,7 @@ def process_batch(batch: DataFrame, batch_id: int, out_root: str, bucket_seconds
         readings = parsed.where("is_reading")
         detail = detail_rows(readings)
         normal = detail.where(F.col("error_code") != 1)
-        write_batch(normal, f"{out_root}/dwd_normal_device", ["dt", "road_id"], batch_id)
+        lake_table(spark, out_root).append(normal, "ingest", batch_id)
         serving = normal.drop("test", "dt").withColumn("day", M.utc_date(F.timestamp_seconds("timestamp")))
         write_batch(serving, f"{out_root}/serving_normal_device", ["day"], batch_id,
                     sort_within=["device_id", "road_id"])
@@ -126,4 +133,6 @@ def start_ingest(spark: SparkSession, source_dir: str, out_root: str, checkpoint
 
 def read_output(spark: SparkSession, out_root: str, name: str) -> DataFrame:
     """An output table of the ingest job (without its batch_id column)."""
+    if name == "dwd_normal_device":
+        return lake_table(spark, out_root).read()
     return spark.read.parquet(f"{out_root}/{name}").drop("batch_id")
