@@ -28,7 +28,7 @@ JSON_OPTIONS = {
 STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 SCALAR = r"(?<=[:,\[\s])(?:-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null)(?=[\s,}\]])"
 # Numbers that a JSON parser writes in another way than it read them.
-REWRITTEN = r"[:,\[]\s*+-?(?:[0-9]++[.eE]|0)"
+REWRITTEN = r"[:,\[]\s*+(?:-?[0-9]++[.eE]|-0)"
 # Control signs that begin a kept value, and a marked string; as raw signs they are invalid in JSON.
 KEPT, TEXT = "\x01", "\x02"
 
@@ -71,18 +71,19 @@ def described(raw: Column) -> Column:
     return F.struct(F.when(nested, plain).when(raw.startswith(TEXT) | (value != "null"), value).alias("value"), kind.alias("kind"))
 
 
-def json_object(text: Column, schema: T.StructType | str) -> Column:
+def json_object(text: Column, schema: T.StructType | str, source: Column | None = None) -> Column:
     """The members of ``text`` when it is exactly one JSON object, else null.
 
     A parser stops at the end of an object and passes over what follows.  So the
     text is read as the first of two elements of a list, the second of which
     carries the text's checksum: whatever else stands behind the object, a
-    closing bracket included, loses or displaces that element.
+    closing bracket included, loses or displaces that element.  Where ``text`` is
+    costly to compute, the checksum can be that of its ``source``.
     """
     if isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)
     options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    check = F.crc32(text.cast("binary")).cast("string")
+    check = F.crc32((text if source is None else source).cast("binary")).cast("string")
     both = F.concat(F.lit("["), text, F.lit(',{"_end":"'), check, F.lit('"}]'))
     found = F.from_json(both, T.ArrayType(T.StructType([*schema.fields, T.StructField("_end", T.StringType())])), options)
     own = [f.name for f in schema.fields]

@@ -80,7 +80,7 @@ def parse_payload(records: DataFrame, payload: str = "v") -> DataFrame:
     ``type_id``, ``error_code`` and ``ts_s`` (epoch seconds), ``values_json`` and
     ``test_json`` (numbers in them are marked, see ``written``), ``is_reading`` and ``dt`` (UTC date of the record time).
     """
-    df = parse_once(records, json_object(keep_written(F.col(payload)), PAYLOAD_SCHEMA), "_j")
+    df = parse_once(records, json_object(keep_written(F.col(payload)), PAYLOAD_SCHEMA, F.col(payload)), "_j")
     is_object = F.col("_j").isNotNull()
     cols = {"is_object": F.coalesce(is_object, F.lit(False))}
     for name in TOP_FIELDS:
