@@ -17,7 +17,7 @@ from glowgrid.operators import dimensions as D
 from glowgrid.plans import common as P
 from glowgrid.plans import ingest
 from glowgrid.session import checkpoint_dir
-from glowgrid.sinks.published import PublishedTable
+from glowgrid.sinks.published import ROAD_BUCKETS, PublishedTable
 from glowgrid.sources import messages as M
 
 DETAIL = ["msg_offset", "dt", "road_id", "device_id", "type_id", "error_code"]
@@ -26,7 +26,8 @@ PLACES = ["region_name", "province_name", "city_name", "road_name"]
 
 
 def new_table(spark: SparkSession, name: str, partition_by: list[str]) -> PublishedTable:
-    return PublishedTable(spark, f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}", partition_by)
+    buckets = {"road_id": ROAD_BUCKETS} if "road_id" in partition_by else None
+    return PublishedTable(spark, f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}", partition_by, buckets)
 
 
 def days_between(first: str, last: str) -> list[dt.date]:

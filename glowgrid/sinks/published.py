@@ -10,6 +10,11 @@ newer list.  So a stream can append while days are rebuilt or compacted.
 
 Writers with numbered batches name themselves: a batch that was already
 published, or an older one, adds nothing.
+
+A column with many values, such as the road, divides a table into a fixed number
+of buckets.  All rows of a value lie in one bucket, in order, so a reader of one
+road opens few files, while the number of files grows with the data and not with
+the number of roads times days.
 """
 
 from __future__ import annotations
@@ -18,13 +23,20 @@ import json
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from glowgrid.sinks.files import _fs
 
 PARTITION = "part_"
+#: Tables by day and road keep a day's roads in so many buckets.
+ROAD_BUCKETS = 8
+
+
+def bucket_of(value: Column, buckets: int) -> Column:
+    """The bucket, from 0, in which a value lies; null for null."""
+    return F.crc32(value.cast("string").cast("binary")) % buckets
 
 
 class Conflict(RuntimeError):
@@ -32,10 +44,16 @@ class Conflict(RuntimeError):
 
 
 class PublishedTable:
-    """The table in folder ``root``, partitioned by copies of some columns; the first one is the unit of replacement."""
+    """The table in folder ``root``, partitioned by copies of some columns; the first one is the unit of replacement.
 
-    def __init__(self, spark: SparkSession, root: str, partition_by: list[str] | None = None):
-        self.spark, self.root, self.partition_by = spark, root.rstrip("/"), partition_by or []
+    ``buckets`` gives the number of buckets of those columns that divide the table by buckets of their values.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, partition_by: list[str] | None = None, buckets: dict[str, int] | None = None):
+        self.spark, self.root, self.partition_by, self.buckets = spark, root.rstrip("/"), partition_by or [], buckets or {}
+
+    def _part(self, column: str, value: Column) -> Column:
+        return bucket_of(value, self.buckets[column]) if column in self.buckets else value
 
     def state(self) -> dict:
         """The newest list: its number, the live partitions, the schema and the last batch of each writer."""
@@ -62,11 +80,14 @@ class PublishedTable:
     def put(self, df: DataFrame) -> tuple[list[list[str]], str]:
         """Write rows to a folder of their own; returns its partitions and the schema, for :meth:`publish`."""
         write = uuid.uuid4().hex
-        out = df.withColumns({PARTITION + c: F.col(c) for c in self.partition_by})
+        parts = [PARTITION + c for c in self.partition_by]
+        out = df.withColumns({PARTITION + c: self._part(c, F.col(c)) for c in self.partition_by})
         if self.partition_by:
-            out = out.hint("rebalance", *self.partition_by)
+            out = out.hint("rebalance", *parts)
+        if self.buckets:
+            out = out.sortWithinPartitions(*parts, *self.buckets)
         path = f"{self.root}/data/write={write}"
-        out.write.partitionBy(*[PARTITION + c for c in self.partition_by]).parquet(path)
+        out.write.partitionBy(*parts).parquet(path)
         fs, folder = _fs(self.spark, path)
         names = [s.getPath().getName() for s in fs.listStatus(folder)]
         names = [n for n in names if n.startswith(PARTITION)] if self.partition_by else [""]
@@ -117,17 +138,23 @@ class PublishedTable:
         """The folder of a value; only numbers, dates and plain words are values of a first partition column."""
         return f"{PARTITION}{self.partition_by[0]}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
 
-    def _read(self, live: list[list[str]]) -> DataFrame:
+    def _read(self, live: list[list[str]], **values) -> DataFrame:
         schema = T.StructType.fromJson(json.loads(self.state()["schema"]))
         if not live:
             return self.spark.createDataFrame([], schema)
         paths = [f"{self.root}/data/write={write}/{name}" for name, write in live]
-        return self.spark.read.option("basePath", f"{self.root}/data").schema(schema).parquet(*paths).select(*schema.names)
+        rows = self.spark.read.option("basePath", f"{self.root}/data").schema(schema).parquet(*paths)
+        for column, value in values.items():
+            rows = rows.where((F.col(PARTITION + column) == self._part(column, F.lit(value))) & (F.col(column) == value))
+        return rows.select(*schema.names)
+
+    def read(self, parts: list | None = None, **values) -> DataFrame | None:
+        """The table as it is now, or some partitions of it; None before the first write.
 
-    def read(self, parts: list | None = None) -> DataFrame | None:
-        """The table as it is now, or some partitions of it; None before the first write."""
+        ``values`` of partition columns, as in ``road_id=5``, keep their rows alone and open only the files that can hold them.
+        """
         state = self.state()
         if state["schema"] is None:
             return None
         names = None if parts is None else {self.part_name(p) for p in parts}
-        return self._read([x for x in state["live"] if names is None or x[0] in names])
+        return self._read([x for x in state["live"] if names is None or x[0] in names], **values)
