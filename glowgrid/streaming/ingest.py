@@ -31,7 +31,7 @@ from glowgrid.operators import census as C
 from glowgrid.plans.ingest import detail_rows, route_column
 from glowgrid.session import use_utc
 from glowgrid.sinks.files import _fs, write_batch
-from glowgrid.sinks.published import PublishedTable
+from glowgrid.sinks.published import ROAD_BUCKETS, PublishedTable
 from glowgrid.sources import messages as M
 
 READING_COLUMNS = ["msg_offset", "t", "dt", "road_id", "device_id", "type_id", "error_code"]
@@ -60,7 +60,7 @@ def read_state(spark: SparkSession, out_root: str, days: list, batch_id: int) ->
 
 def lake_table(spark: SparkSession, out_root: str) -> PublishedTable:
     """The table of healthy readings; it can be compacted and backfilled while the stream goes on."""
-    return PublishedTable(spark, f"{out_root}/dwd_normal_device", ["dt", "road_id"])
+    return PublishedTable(spark, f"{out_root}/dwd_normal_device", ["dt", "road_id"], {"road_id": ROAD_BUCKETS})
 
 
 def process_batch(batch: DataFrame, batch_id: int, out_root: str, bucket_seconds: int = 300) -> None:
