@@ -1,13 +1,15 @@
 """Jobs that keep stored tables, and functions called by name in SQL."""
 
 import datetime as dt
+from collections import Counter
 
 from compare import diff, duck
 from pyspark.sql import functions as F
 
 from glowgrid.functions.registry import register_functions
-from glowgrid.plans import common, ingest, sensors, stored
+from glowgrid.plans import archive, common, ingest, sensors, stored
 from glowgrid.plans import sql as S
+from glowgrid.sinks import files
 from glowgrid.sources import messages as M
 
 READINGS = S._MESSAGES + "SELECT msg_offset, dt, road_id, device_id, type_id, error_code"
@@ -27,6 +29,35 @@ def test_typed_archive_is_written_whole(spark, odd_dir):
     assert diff(stored.typed_archive(spark, odd_dir), ingest.typed_archive(spark, odd_dir).collect()) == ""
 
 
+def folders(spark, path):
+    """The lowest folders of a table, with the number of data files in each."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(path)
+    return Counter(r.path.rpartition("/")[0] for r in found.select("path").collect())
+
+
+def road_days(spark, roads):
+    return spark.range(2 * roads).selectExpr("id AS msg_offset", "date_add(DATE'2026-03-01', int(id % 2)) AS dt", "int(id / 2) AS road_id", "string(id) AS lines")
+
+
+def test_folders_of_a_table_by_day_and_road_do_not_grow_with_the_roads(spark):
+    table = stored.new_table(spark, "roads", ["dt", "road_id"])
+    rows = road_days(spark, 60).unionByName(spark.sql("SELECT 500L AS msg_offset, DATE'2026-03-01' AS dt, INT(NULL) AS road_id, 'x' AS lines"))
+    table.append(rows)
+    assert len(folders(spark, f"{table.root}/data")) <= 2 * stored.ROAD_BUCKETS + 1
+    assert diff(table.read(), rows.collect()) == ""
+    one = table.read(road_id=7)
+    assert sorted(r.msg_offset for r in one.collect()) == [14, 15]
+
+
+def test_archive_partitions_hold_fewer_files_after_compaction(spark, scratch_dir):
+    rows = road_days(spark, 400)
+    before = folders(spark, archive.write_loose(rows, f"{scratch_dir}/a"))
+    after = folders(spark, files.compact(spark, f"{scratch_dir}/a", archive.ARCHIVE_PARTITIONS))
+    assert len(before) == len(after) <= 2 * stored.ROAD_BUCKETS
+    assert sum(after.values()) < sum(before.values())
+    assert diff(files.read_current(spark, f"{scratch_dir}/a").select(*rows.columns), rows.collect()) == ""
+
+
 def test_json_lines_are_written_as_text(spark, odd_dir, scratch_dir):
     stored.write_json_lines(spark, odd_dir, f"{scratch_dir}/lines")
     expected = [(r.json,) for r in ingest.readings_to_json(spark, odd_dir).collect()]
