@@ -141,9 +141,11 @@ def road_manager_view(spark: SparkSession, base_dir: str, as_of: str = D.DEFAULT
         "province_name", "area_code", "iso_code", "region_name")
 
 
-def device_wide(spark: SparkSession, base_dir: str, as_of: str = D.DEFAULT_AS_OF) -> DataFrame:
-    """Every usable reading with typed measures, road geography and the road's manager."""
+def device_wide(spark: SparkSession, base_dir: str, as_of: str = D.DEFAULT_AS_OF, where: Column | None = None) -> DataFrame:
+    """Every usable reading, or those that ``where`` picks, with typed measures, road geography and the road's manager."""
     parsed = P.parsed(spark, base_dir).where("is_reading")
+    if where is not None:  # before the measures are read and copies removed
+        parsed = parsed.where(where)
     df = M.measure_values(parsed.select(*P.READING_COLUMNS, "values_json")).drop("values_json")
     df = df.dropDuplicates(["msg_offset"])  # comparing whole rows would turn -0.0 into 0.0
     view = P.road_view(spark, base_dir, as_of).select("road_id", "road_name", "city_name", "province_name",
@@ -155,12 +157,12 @@ def device_wide(spark: SparkSession, base_dir: str, as_of: str = D.DEFAULT_AS_OF
 
 def normal_wide(spark: SparkSession, base_dir: str, as_of: str = D.DEFAULT_AS_OF) -> DataFrame:
     """The healthy half of the wide reading view."""
-    return device_wide(spark, base_dir, as_of).where(~F.col("faulty"))
+    return device_wide(spark, base_dir, as_of, F.col("error_code") != 1)
 
 
 def error_wide(spark: SparkSession, base_dir: str, as_of: str = D.DEFAULT_AS_OF) -> DataFrame:
     """The faulty half of the wide reading view."""
-    return device_wide(spark, base_dir, as_of).where(F.col("faulty"))
+    return device_wide(spark, base_dir, as_of, F.col("error_code") == 1)
 
 
 def road_wide(spark: SparkSession, base_dir: str, as_of: str = D.DEFAULT_AS_OF) -> DataFrame:
