@@ -64,8 +64,10 @@ def road_availability_daily(spark: SparkSession, base_dir: str, hours: int = 24)
 
     A reading speaks for its device until the next one, but for ``hours`` at most; then the device is silent.
     """
-    latest = P.readings(spark, base_dir, ["t"], once=False).agg(F.max(F.unix_micros("t"))).scalar()
-    rows = with_next_time(P.readings(spark, base_dir, READING))
+    readings = P.readings(spark, base_dir, READING)
+    # unlike max, max_by leaves the removal of copies in the plan, so both uses share one parse of the log
+    latest = readings.agg(F.max_by(F.unix_micros("t"), F.col("t"))).scalar()
+    rows = with_next_time(readings)
     start, end = F.unix_micros("t"), F.coalesce(F.unix_micros("next_t"), latest)
     rows = rows.select("road_id", "error_code", start.alias("start"), end.alias("end"),
                        F.least(end, start + hours * 3_600_000_000).alias("heard")).where("end > start")
