@@ -79,6 +79,12 @@ def typed_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.dedup(out)
 
 
+def raw_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every non-null device record once with its time and day; the text isn't parsed."""
+    raw = M.device_records(_messages(spark, base_dir)).where(F.col("v").isNotNull())
+    return M.dedup(raw.select("msg_offset", "t", M.utc_date(F.col("t")).alias("dt"), F.col("v").alias("lines")))
+
+
 def message_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Single row: records, usable readings, faulty readings and dirty records."""
     df = M.dedup(records(spark, base_dir).select("msg_offset", "is_reading", "error_code"))

@@ -45,8 +45,7 @@ def backfill(archive: PublishedTable, detail: PublishedTable, days: list[dt.date
 def detail_backfill(spark: SparkSession, base_dir: str, first_day: str = "2026-03-10", last_day: str = "2026-03-12") -> DataFrame:
     """The detail table after some of its days were built again from the raw archive."""
     archive, detail = new_table(spark, "archive", ["dt"]), new_table(spark, "detail", ["dt"])
-    raw = ingest.records(spark, base_dir).where(F.col("v").isNotNull())
-    archive.append(M.dedup(raw.select("msg_offset", "t", "dt", F.col("v").alias("lines"))))
+    archive.append(ingest.raw_lines(spark, base_dir))
     detail.append(P.readings(spark, base_dir, DETAIL).withColumn("build", F.lit(1)))
     backfill(archive, detail, days_between(first_day, last_day), 2)
     return detail.read()
