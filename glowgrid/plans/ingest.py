@@ -180,6 +180,6 @@ def time_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dynamic_field(spark: SparkSession, base_dir: str, name: str = "road_id") -> DataFrame:
     """Value and runtime JSON type of the top-level member ``name`` of every payload."""
-    df = records(spark, base_dir).where("is_object")
-    found = M.parse_once(df.select("msg_offset", "v"), raw_member(F.col("v"), name), "_raw")
-    return M.dedup(M.parse_once(found, described(F.col("_raw")), "_f").select("msg_offset", "_f.value", "_f.kind"))
+    df = M.device_records(_messages(spark, base_dir)).select("msg_offset", "v")
+    found = M.parse_once(df, raw_member(F.col("v"), name), "_raw").where(F.col("_raw").isNotNull())
+    return M.dedup(M.parse_once(found, described(F.col("_raw.member")), "_f").select("msg_offset", "_f.value", "_f.kind"))
