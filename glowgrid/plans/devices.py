@@ -31,12 +31,13 @@ def device_field_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per device and numeric sensor field, the last counting value (a keyed hash of fields)."""
     df = P.parsed(spark, base_dir).where(F.col("is_object") & F.col("device_id").isNotNull())
     df = M.sensor_values(df.select("msg_offset", "t", "device_id", "values_json"), M.MEASURES, prefix="_f_")
-    pairs = F.explode(F.array(*[F.struct(F.lit(m).alias("field"), decimal_or_null(F.col(f"_f_{m}")).alias("value"))
-                                for m in M.MEASURES]))
-    long = df.select("msg_offset", "t", "device_id", pairs.alias("p")).select(
-        "msg_offset", "t", "device_id", "p.field", "p.value").where(F.col("value").isNotNull())
-    last = F.max_by(F.struct("value", "msg_offset"), F.struct(*ORDER))
-    return long.groupBy("device_id", "field").agg(last.alias("l")).select("device_id", "field", "l.value", "l.msg_offset")
+    values = {m: decimal_or_null(F.col(f"_f_{m}")) for m in M.MEASURES}
+    df = df.select("msg_offset", "t", "device_id", *[v.alias(m) for m, v in values.items()])
+    # one row a reading is sorted, not one for each field
+    last = {m: F.max_by(F.struct(F.col(m).alias("value"), "msg_offset"), F.when(F.col(m).isNotNull(), F.struct(*ORDER))) for m in M.MEASURES}
+    devices = df.groupBy("device_id").agg(*[c.alias(m) for m, c in last.items()])
+    fields = F.inline(F.array(*[F.struct(F.lit(m).alias("field"), F.col(m).alias("l")) for m in M.MEASURES]))
+    return devices.select("device_id", fields).where("l is not null").select("device_id", "field", "l.value", "l.msg_offset")
 
 
 def known_road_check(spark: SparkSession, base_dir: str) -> DataFrame:
