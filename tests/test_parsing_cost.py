@@ -2,7 +2,8 @@
 
 import pytest
 
-from glowgrid.plans import devices, ingest, reports
+from glowgrid.plans import common, devices, ingest, reports
+from glowgrid.sources import messages as M
 
 
 @pytest.fixture()
@@ -44,3 +45,21 @@ def test_latest_fields_aggregate_one_row_a_reading(spark, small_log):
     found = devices.device_field_latest(spark, small_log)
     assert plan(found).index("Generate inline") < plan(found).index("Aggregate")
     assert sorted(map(tuple, found.collect())) == [("a", "humidity", 8.0, 1), ("a", "voltage", 2.5, 2)]
+
+
+def test_only_the_members_that_a_job_needs_are_read(spark, small_log):
+    found = common.payloads_with(spark, small_log, ["device_id", "road_id"], ["msg_offset", "device_id", "road_id"])
+    assert "StructField(device_id" in plan(found) and "StructField(reason" not in plan(found)
+    assert sorted(map(tuple, found.collect())) == [(k, "a", 1) for k in range(3)]
+
+
+def test_lean_parsing_gives_what_full_parsing_gives(spark):
+    # payloads made up for this test: numbers that a parser rewrites, nested ids, text behind the object
+    ids = ["1.50", "1e2", "-0", "0", "12", '"x"', '"1.50"', '{"a":1.50}', "[-0]", "1e999", "true", "null"]
+    payloads = [f'{{"device_id":{i},"road_id":{r},"type_id":"3","error_code":1,"timestamp":7,"values":{{"voltage":{i}}}}}'
+                for i in ids for r in ("1", "1.0", "-0", '"4"', '" 4"')] + ["{}", "null", "[1]", '{"road_id":1} x', '{"road_id":1', None]
+    rows = spark.createDataFrame(list(enumerate(payloads)), "msg_offset long, v string").selectExpr("*", "timestamp_seconds(0) AS t")
+    names = ["msg_offset", "dt", "is_object", "device_id", "road_id", "type_id", "error_code", "ts_s", "voltage"]
+    lean, full = [sorted(map(str, M.measure_values(df).select(names).collect()))
+                  for df in (M.typed_records(rows, list(M.TYPED_COLUMNS)), M.parse_payload(rows))]
+    assert lean == full
