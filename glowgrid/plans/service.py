@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,25 +86,25 @@ def road_availability_daily(spark: SparkSession, base_dir: str, hours: int = 24)
 def data_quality_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many of each day's records fail each check; a record can fail several."""
     d = P.dims(spark, base_dir)
-    rows = M.measure_values(P.parsed(spark, base_dir))
+    rows = M.has_bad_measure(P.records_with(spark, base_dir, ["v", *M.TYPED_COLUMNS]), "bad_measure")
     known = [D.bounded_broadcast(d[name].select(F.col("id").cast("int").alias(key), F.lit(True).alias(f"known_{key}")).distinct())
              for name, key in (("base_road", "road_id"), ("base_device_type", "type_id"))]
-    measures = reduce(lambda a, b: a | b, [F.col(m.lower()).isNull() for m in M.MEASURES])
     ahead = F.col("ts_s").cast("double") * 1e6 - F.unix_micros("t")
     fields = ["road_id", "type_id", "error_code"]
     checks = {"device_id": F.col("device_id").isNull(), **{c: F.col(c).isNull() for c in fields}, "timestamp": F.col("ts_s").isNull(),
-              "measures": measures, "late": ahead < -60e6, "clock_ahead": ahead > 0}
-    rows = rows.select("msg_offset", "t", "dt", "is_object", F.sha2(F.col("v").cast("binary"), 256).alias("digest"), "road_id", "type_id",
+              "measures": F.col("bad_measure"), "late": ahead < -60e6, "clock_ahead": ahead > 0}
+    rows = rows.select("msg_offset", "t", "dt", "is_object", F.unhex(F.sha2(F.col("v").cast("binary"), 256)).alias("digest"), "road_id", "type_id",
                        *[(F.col("is_object") & F.coalesce(c, F.lit(False))).alias(f"bad_{name}") for name, c in checks.items()])
-    rows = M.dedup(rows).join(known[0], "road_id", "left").join(known[1], "type_id", "left")
+    once = M.dedup(rows)
+    rows = once.join(known[0], "road_id", "left").join(known[1], "type_id", "left")
     failed = {"payload": ~F.col("is_object"), **{name: F.col(f"bad_{name}") for name in checks}}
     for name, key in (("unknown_road", "road_id"), ("unknown_type", "type_id")):
         failed[name] = F.col("is_object") & F.col(key).isNotNull() & F.col(f"known_{key}").isNull()
     days = rows.groupBy("dt").agg(F.count("*").alias("records"), F.count_if("is_object").alias("objects"),
                                   *[F.count_if(c).alias(name) for name, c in failed.items()])
-    # all copies of a payload but the first are repeats
-    first = rows.where("is_object").groupBy("digest").agg(F.min(F.struct("t", "msg_offset", "dt")).alias("first"))
-    first = first.groupBy(F.col("first.dt").alias("dt")).agg(F.count("*").alias("new"))
+    # all copies of a payload but the first are repeats; counting objects, where a filter would do, lets both uses of the records share one parse
+    first = once.groupBy("digest").agg(F.min("dt").alias("dt"), F.count_if("is_object").alias("n"))
+    first = first.where("n > 0").groupBy("dt").agg(F.count("*").alias("new"))
     days = days.join(first, "dt", "left").withColumn("repeated", F.col("objects") - F.coalesce("new", F.lit(0)))
     return days.unpivot(["dt", "records"], [*failed, "repeated"], "check", "failed").select("dt", "check", "records", "failed")
 

@@ -149,6 +149,14 @@ def measure_values(df: DataFrame) -> DataFrame:
     return df.withColumns({m.lower(): decimal_or_null(written(F.col(f"_vals.{m}"))) for m in MEASURES}).drop("_vals")
 
 
+def has_bad_measure(df: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: whether any measure in ``values`` isn't a finite decimal number; the values are parsed once a row."""
+    schema = T.StructType([T.StructField(m, T.StringType()) for m in MEASURES])
+    df = parse_once(df, F.from_json(F.col("values_json"), schema, JSON_OPTIONS), "_vals")
+    good = F.forall(F.array(*[F.col(f"_vals.{m}") for m in MEASURES]), lambda x: decimal_or_null(written(x)).isNotNull())
+    return parse_once(df, ~F.coalesce(good, F.lit(False)), name).drop("_vals", "values_json")
+
+
 def test_array(df: DataFrame) -> DataFrame:
     """The payload's ``test`` member as ``array<string>``; null unless an array."""
     arr = F.from_json(F.col("test_json"), T.ArrayType(T.StringType()), JSON_OPTIONS)

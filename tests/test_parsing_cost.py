@@ -2,7 +2,7 @@
 
 import pytest
 
-from glowgrid.plans import common, devices, ingest, reports
+from glowgrid.plans import common, devices, ingest, reports, service
 from glowgrid.sources import messages as M
 
 
@@ -63,3 +63,10 @@ def test_lean_parsing_gives_what_full_parsing_gives(spark):
     lean, full = [sorted(map(str, M.measure_values(df).select(names).collect()))
                   for df in (M.typed_records(rows, list(M.TYPED_COLUMNS)), M.parse_payload(rows))]
     assert lean == full
+
+
+def test_the_quality_report_parses_the_log_once(spark, small_log):
+    found = service.data_quality_daily(spark, small_log)
+    failed = {r.check: r.failed for r in found.collect()}
+    assert (failed["payload"], failed["measures"], failed["repeated"]) == (1, 3, 0)
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
