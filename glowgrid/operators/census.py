@@ -10,12 +10,12 @@ removes it from ``E`` and adds it to ``N``.
 * ``census_per_message`` gives the sizes after every reading.  Each reading's
   effect is a change of its device's flags, so the counts are running sums
   of those changes, computed with bucketed ordered scans (no road-day is ever
-  held by one task).
+  held by one task, only a single device's day).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from glowgrid.operators.ordered import Running, ordered_scan, time_bucket
@@ -79,10 +79,11 @@ def census_per_message(readings: DataFrame, bucket_seconds: int = 300,
     """
     bucket = time_bucket(F.col("t"), bucket_seconds)
     healthy = F.col("error_code") != 1
-    dev = ordered_scan(readings, [*ROAD_DAY, "device_id"], ORDER, bucket, [
-        Running("_was_n", "any", healthy, inclusive=False),
-        Running("_prev_code", "prev", F.col("error_code")),
-    ])
+    # a device's day is short, so it needs no buckets, whose summaries would be nearly as many as the readings
+    device_day = Window.partitionBy(*ROAD_DAY, "device_id").orderBy(*ORDER)
+    before = device_day.rowsBetween(Window.unboundedPreceding, -1)
+    dev = readings.withColumns({"_was_n": F.coalesce(F.bool_or(healthy).over(before), F.lit(False)),
+                                "_prev_code": F.lag("error_code").over(device_day)})
     if state is not None:
         prior = state["devices"].select(*ROAD_DAY, "device_id", F.col("in_n").alias("_s_n"),
                                         F.col("last_code").alias("_s_code"))
@@ -104,8 +105,9 @@ def census_per_message(readings: DataFrame, bucket_seconds: int = 300,
         "_dt": delta(new_n != new_e, old_n != old_e),
         "_dd": delta(new_n | new_e, old_n | old_e),
     }).drop("_was_n", "_prev_code")
+    # a count, where a flag would do, lets the summary share the shuffled readings
     typ = ordered_scan(dev, [*ROAD_DAY, "type_id"], ORDER, bucket, [
-        Running("_type_seen", "any", F.lit(True), inclusive=False)])
+        Running("_type_seen", "count", F.lit(1), inclusive=False)]).withColumn("_type_seen", F.col("_type_seen") > 0)
     if state is not None:
         known = state["types"].select(*ROAD_DAY, "type_id", F.lit(True).alias("_s_type"))
         typ = (typ.join(known, [*ROAD_DAY, "type_id"], "left")

@@ -2,6 +2,7 @@
 
 import pytest
 
+from glowgrid.operators.census import census_per_message
 from glowgrid.plans import common, devices, ingest, reports, service
 from glowgrid.sources import messages as M
 
@@ -70,3 +71,11 @@ def test_the_quality_report_parses_the_log_once(spark, small_log):
     failed = {r.check: r.failed for r in found.collect()}
     assert (failed["payload"], failed["measures"], failed["repeated"]) == (1, 3, 0)
     assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_census_keeps_no_summaries_of_single_devices(spark, small_log):
+    readings = common.readings(spark, small_log, once=False)
+    found = census_per_message(readings)
+    assert not [x for x in plan(found).splitlines() if "Aggregate [" in x and "device_id" in x]
+    assert [(r.normal_count, r.abnormal_count, r.new_device, r.new_type) for r in found.orderBy("msg_offset").collect()] == [
+        (1, 0, 1, 1), (1, 1, 0, 0), (1, 0, 0, 0)]
